@@ -21,7 +21,8 @@ def grid_cells(df: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
     return df.withColumns({"cell_lat": grid_cell("lat", cell_deg), "cell_lon": grid_cell("lon", cell_deg)})
 
 
-def proximity_pairs(pings: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, name_col: str = "ship_name") -> DataFrame:
+def proximity_pairs(pings: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, name_col: str = "ship_name",
+                    carry: tuple[str, ...] = (), group_cols: tuple[str, ...] = ()) -> DataFrame:
     """Every pair of vessels reporting at the same second from neighbouring grid cells.
 
     Two reports pair up when their ``ts`` are equal, ``mmsi_a < mmsi_b`` and both cell
@@ -30,25 +31,31 @@ def proximity_pairs(pings: DataFrame, cell_deg: float = DEFAULT_CELL_DEG, name_c
     latitude offset, so a neighbouring pair meets on exactly one key
     ``(ts, cell_lat_b + di, cell_lon_a + dj)`` and no pair outside the neighbourhood is
     ever compared. Each side is shuffled three times its size, and the work per key is
-    bounded by how many vessels share one second and one cell.
+    bounded by how many vessels share one second and one cell. ``carry`` columns are
+    passed through as ``<c>_a`` and ``<c>_b``. ``group_cols`` (such as an area id) must
+    also match and lead the output.
     """
     name = F.col(name_col) if name_col in pings.columns else F.lit(None).cast("string")
-    base = pings.select("mmsi", "ts", "lat", "lon", name.alias("_name"),
+    base = pings.select(*group_cols, "mmsi", "ts", "lat", "lon", name.alias("_name"), *carry,
                         grid_cell("lat", cell_deg).alias("_cl"), grid_cell("lon", cell_deg).alias("_co"))
     a = base.withColumn("_d", F.explode(_offsets())).select(
-        F.col("mmsi").alias("mmsi_a"), F.col("ts").alias("event_ts"), F.col("lat").alias("lat_a"),
+        *group_cols, F.col("mmsi").alias("mmsi_a"), F.col("ts").alias("event_ts"), F.col("lat").alias("lat_a"),
         F.col("lon").alias("lon_a"), F.col("_name").alias("name_a"), F.col("_cl").alias("_ka"),
-        (F.col("_co") + F.col("_d")).alias("_ko"),
+        (F.col("_co") + F.col("_d")).alias("_ko"), *[F.col(c).alias(f"{c}_a") for c in carry],
     )
     b = base.withColumn("_d", F.explode(_offsets())).select(
-        F.col("mmsi").alias("mmsi_b"), F.col("ts").alias("_ts_b"), F.col("lat").alias("lat_b"),
+        *[F.col(g).alias(f"_g_{g}") for g in group_cols], F.col("mmsi").alias("mmsi_b"), F.col("ts").alias("_ts_b"), F.col("lat").alias("lat_b"),
         F.col("lon").alias("lon_b"), F.col("_name").alias("name_b"),
         (F.col("_cl") + F.col("_d")).alias("_kb"), F.col("_co").alias("_kob"),
+        *[F.col(c).alias(f"{c}_b") for c in carry],
     )
     cond = ((a.event_ts == b._ts_b) & (a._ka == b._kb) & (a._ko == b._kob) & (a.mmsi_a < b.mmsi_b))
+    for g in group_cols:
+        cond = cond & (a[g] == b[f"_g_{g}"])
     return (a.join(b, cond, "inner")
-            .select("mmsi_a", "mmsi_b", "event_ts", "lat_a", "lon_a", "lat_b", "lon_b", "name_a", "name_b",
-                    haversine_nm("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_nm")))
+            .select(*group_cols, "mmsi_a", "mmsi_b", "event_ts", "lat_a", "lon_a", "lat_b", "lon_b", "name_a", "name_b",
+                    haversine_nm("lat_a", "lon_a", "lat_b", "lon_b").alias("distance_nm"),
+                    *[f"{c}_{side}" for c in carry for side in ("a", "b")]))
 
 
 def _order_cols():

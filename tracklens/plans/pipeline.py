@@ -55,19 +55,21 @@ def prepare_stages(clean: DataFrame, words: Sequence[str] = DEFAULT_BLOCKLIST,
 
 
 def drop_jumps_and_repeats(underway: DataFrame, max_step_nm: float = MAX_STEP_NM,
-                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> tuple[DataFrame, DataFrame]:
+                           bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                           keys: Sequence[str] = ("mmsi",)) -> tuple[DataFrame, DataFrame]:
     """Stages 4 and 5: jump removal in one pass, then one report per vessel and second.
 
     Both windows partition by vessel and time bucket (the bucket is a function of ``ts``),
-    so the deduplication reuses the jump filter's shuffle.
+    so the deduplication reuses the jump filter's shuffle. ``keys`` identify one sequence
+    (a vessel, or an area and a vessel).
     """
     cols = underway.columns
     tiebreak = [c for c in PREPARE_TIEBREAK if c in cols] + \
-        [c for c in cols if c not in PREPARE_TIEBREAK and c not in ("mmsi", "ts")]
+        [c for c in cols if c not in PREPARE_TIEBREAK and c not in ("ts", *keys)]
     order = report_order(("ts",), tiebreak)
-    stepped = with_step_distance(underway, order=order, bucket_seconds=bucket_seconds, keep_bucket=True)
+    stepped = with_step_distance(underway, order=order, keys=keys, bucket_seconds=bucket_seconds, keep_bucket=True)
     no_jumps = stepped.where(F.col("step_nm") <= max_step_nm)
-    w = Window.partitionBy("mmsi", BUCKET_COL, "ts").orderBy(*order[1:])
+    w = Window.partitionBy(*keys, BUCKET_COL, "ts").orderBy(*order[1:])
     dedup = no_jumps.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return no_jumps.select(*cols), dedup.select(*cols)
 
