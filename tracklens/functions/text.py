@@ -18,35 +18,43 @@ DEFAULT_BLOCKLIST = ("KBV", "RESCUE", "SAR", "PILOT", "TUG", "SPARBANKEN", "SJÖ
 # Accepted report-time layouts, in priority order.
 TIME_FORMATS = ("dd/MM/yyyy HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss")
 
-_ID_RE = r"^\s*(\d+)(\.\d+)?\s*$"
-_DECIMAL_RE = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-_DMY_RE = r"^\s*(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2})\s*$"
-_YMD_RE = r"^\s*(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})\s*$"
+_WHITESPACE = " \t\n\u000b\f\r"
+_ID_RE = r"^\d+(\.\d+)?$"
+_DECIMAL_RE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+_DMY_RE = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
+_YMD_RE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(text: Column | str) -> Column:
+    """Text without surrounding ASCII white space (space, tab, line breaks, form feeds)."""
+    return F.trim(_col(text), F.lit(_WHITESPACE))
+
+
 def parse_id(text: Column | str) -> Column:
     """Digits, optionally followed by a dot and dropped digits, as a bigint; else NULL."""
-    c = _col(text)
-    digits = F.regexp_extract(c, _ID_RE, 1)
-    return F.when(c.rlike(_ID_RE), digits.try_cast("bigint"))
+    t = trimmed(text)
+    return F.when(t.rlike(_ID_RE), F.substring_index(t, ".", 1).try_cast("bigint"))
 
 
 def parse_decimal(text: Column | str) -> Column:
     """A signed decimal number with a dot and optional exponent as a double; else NULL."""
-    c = _col(text)
-    return F.when(c.rlike(_DECIMAL_RE), F.trim(c).try_cast("double"))
+    t = trimmed(text)
+    return F.when(t.rlike(_DECIMAL_RE), t.try_cast("double"))
+
 
+def _utc_time(t: Column, y: int, mo: int, d: int) -> Column:
+    def field(pos: int, n: int) -> Column:
+        return F.substring(t, pos, n).cast("int")
 
-def _fields_to_utc(c: Column, pattern: str, order: tuple[int, int, int]) -> Column:
-    y, mo, d = (F.regexp_extract(c, pattern, i).cast("int") for i in order)
-    h, mi, s = (F.regexp_extract(c, pattern, i).cast("int") for i in (4, 5, 6))
-    made = F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))
+    sec = field(18, 2)
+    made = F.try_make_timestamp(field(y, 4), field(mo, 2), field(d, 2), field(12, 2), field(15, 2), sec,
+                                F.lit("UTC"))
     # make_timestamp rolls second 60 into the next minute; a real time has seconds < 60.
-    return F.when(c.rlike(pattern) & (s < 60), made)
+    return F.when(sec < 60, made)
 
 
 def parse_report_time(text: Column | str) -> Column:
@@ -54,10 +62,12 @@ def parse_report_time(text: Column | str) -> Column:
 
     The whole trimmed text must match with a four-digit year and two-digit fields and
     name a real calendar time; it is read as UTC, so the instant does not depend on the
-    session time zone. Anything else gives NULL.
+    session time zone. Anything else gives NULL. One shape test per layout, then fixed
+    positions, keeps the per-row cost to a single regular-expression match.
     """
-    c = _col(text)
-    return F.coalesce(_fields_to_utc(c, _DMY_RE, (3, 2, 1)), _fields_to_utc(c, _YMD_RE, (1, 2, 3)))
+    t = trimmed(text)
+    return (F.when(t.rlike(_DMY_RE), _utc_time(t, 7, 4, 1))
+            .when(t.rlike(_YMD_RE), _utc_time(t, 1, 6, 9)))
 
 
 def contains_any(upper_text: Column, words: tuple[str, ...] | list[str]) -> Column:

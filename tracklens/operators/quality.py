@@ -110,7 +110,42 @@ def reject_reason(max_kn: float = MAX_SPEED_KN) -> Column:
             .when(~speed_ok(max_kn), F.lit("implausible_speed")))
 
 
+def clean_typed(resolved: DataFrame, max_kn: float = MAX_SPEED_KN) -> DataFrame:
+    """Typed rows that pass every cleaning rule, converting each text value once per row.
+
+    Each row's converted values are built once as a struct; the rules test the struct's
+    fields inside a lambda and ``inline`` unpacks the kept struct into columns. This keeps
+    Catalyst from copying the conversions into the pushed-down filter, where they would run
+    again for every column mention.
+    """
+    out = [c for c in TYPED_COLUMNS] + (["layout"] if "layout" in resolved.columns else [])
+    conv = {"mmsi": parse_id("mmsi"), "ts": parse_report_time("timestamp"), "lat": parse_decimal("lat"),
+            "lon": parse_decimal("lon"), "sog": parse_decimal("sog")}
+    row = F.struct(*[(conv[c] if c in conv else F.col(c)).alias(c) for c in out])
+
+    def keep(s: Column) -> Column:
+        return F.coalesce(
+            s["mmsi"].between(MIN_ID, MAX_ID) & s["ts"].isNotNull() & s["lat"].between(-90.0, 90.0)
+            & s["lon"].between(-180.0, 180.0) & F.coalesce(s["sog"].between(0.0, max_kn), F.lit(True)),
+            F.lit(False))
+
+    return resolved.select(F.inline(F.filter(F.array(row), keep)))
+
+
+def clean_condition(max_kn: float = MAX_SPEED_KN) -> Column:
+    """All cleaning rules as one predicate that names each converted column once.
+
+    Catalyst inlines the conversions into a pushed-down filter, so every mention of a
+    column repeats its parsing; ranges already reject NULL and NaN (NaN sorts above
+    every number), which lets each column appear exactly once.
+    """
+    return (F.col("mmsi").between(MIN_ID, MAX_ID)
+            & F.col("ts").isNotNull()
+            & F.col("lat").between(-90.0, 90.0)
+            & F.col("lon").between(-180.0, 180.0)
+            & F.coalesce(F.col("sog").between(0.0, max_kn), F.lit(True)))
+
+
 def clean_rows(typed: DataFrame, max_kn: float = MAX_SPEED_KN) -> DataFrame:
     """Apply every cleaning rule in one filter: complete, valid id, valid position, plausible speed."""
-    return typed.transform(drop_incomplete).transform(valid_ids).transform(valid_coordinates) \
-        .transform(plausible_speed, max_kn)
+    return typed.where(clean_condition(max_kn))

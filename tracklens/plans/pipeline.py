@@ -20,7 +20,7 @@ from tracklens.functions.geo import METRES_PER_NM
 from tracklens.operators.encounters import closest_approach, proximity_pairs
 from tracklens.operators.motion import BUCKET_COL, DEFAULT_BUCKET_SECONDS, MAX_STEP_NM, report_order, \
     with_step_distance
-from tracklens.operators.quality import MAX_SPEED_KN, MIN_TRANSIT_KN, TYPED_COLUMNS, clean_rows, exclude_names, \
+from tracklens.operators.quality import MAX_SPEED_KN, MIN_TRANSIT_KN, TYPED_COLUMNS, clean_typed, exclude_names, \
     typed_reports, underway_filter
 from tracklens.operators.tracks import event_tracks
 from tracklens.sources.feeds import stack_feeds
@@ -39,7 +39,7 @@ def typed_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
 def clean_pings(feeds: dict[str, DataFrame], max_kn: float = MAX_SPEED_KN, keep_layout: bool = False) -> DataFrame:
     """Typed, valid reports of all feeds: id, time and position present and possible,
     speed absent or plausible. Repeats stay."""
-    out = typed_feeds(feeds).transform(clean_rows, max_kn)
+    out = clean_typed(stack_feeds(feeds), max_kn)
     return out if keep_layout else out.drop("layout")
 
 

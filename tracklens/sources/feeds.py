@@ -34,7 +34,7 @@ class MissingColumnError(ValueError):
 
 
 def csv_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read every header text file under ``path`` with all columns as text.
+    """Read every header text file under ``path`` (recursively) with all columns as text.
 
     Short lines are padded with NULLs, extra fields are dropped and no line fails the read.
     White space and case are kept as they are.
@@ -47,6 +47,9 @@ def csv_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", False)
         .option("encoding", "UTF-8")
+        .option("recursiveFileLookup", True)
+        .option("quote", "\"")
+        .option("escape", "\"")
         .csv(path)
     )
 
