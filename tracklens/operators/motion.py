@@ -33,12 +33,13 @@ def report_order(first: Sequence[str] = ("ts",), rest: Sequence[str] = ()) -> li
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], carry: Sequence[str],
                   ts_col: str = "ts", bucket_seconds: int = DEFAULT_BUCKET_SECONDS, prefix: str = "prev_",
-                  with_seq: bool = False, keep_bucket: bool = False) -> DataFrame:
+                  with_seq: bool = False, keep_bucket: bool = False, cumsum: Sequence[str] = ()) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of the same
     ``keys`` in ``order`` (which must start with ``ts_col`` ascending), and ``has_prev``.
 
-    With ``with_seq`` also add ``seq``, the 1-based position of the row within its keys.
-    Keys must be non-null. See the module docstring for how hot keys are split.
+    With ``with_seq`` also add ``seq``, the 1-based position of the row within its keys,
+    and for each ``cumsum`` column ``cum_<c>``, its running total up to and including the
+    row. Keys must be non-null. See the module docstring for how hot keys are split.
     """
     keys = list(keys)
     b = BUCKET_COL
@@ -49,16 +50,19 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], c
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],
         F.row_number().over(w).alias("_rn"),
         F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
+        *[F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(f"_cs_{c}") for c in cumsum],
     )
     # One row per (keys, bucket): the bucket's last row, and its row count.
     last = x.where("_is_last").select(*keys, b, *[F.col(c).alias(f"_last_{c}") for c in carry],
-                                      F.col("_rn").alias("_cnt"))
+                                      F.col("_rn").alias("_cnt"), *[F.col(f"_cs_{c}") for c in cumsum])
     wb = Window.partitionBy(*keys).orderBy(b)
     summary_cols = [F.lag(f"_last_{c}").over(wb).alias(f"_bprev_{c}") for c in carry]
     summary_cols.append(F.lag(F.lit(True)).over(wb).alias("_bprev_exists"))
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
     if with_seq:
-        before = wb.rowsBetween(Window.unboundedPreceding, -1)
         summary_cols.append(F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    for c in cumsum:
+        summary_cols.append(F.coalesce(F.sum(f"_cs_{c}").over(before), F.lit(0)).alias(f"_cso_{c}"))
     summary = last.select(*keys, b, *summary_cols).repartition(*keys, b)
     joined = x.join(summary, on=[*keys, b], how="left")
     first = F.col("_rn") == 1
@@ -68,7 +72,10 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], c
     })
     if with_seq:
         out = out.withColumn("seq", (F.col("_offset") + F.col("_rn")).cast("int"))
+    for c in cumsum:
+        out = out.withColumn(f"cum_{c}", F.col(f"_cso_{c}") + F.col(f"_cs_{c}"))
     helpers = [f"_lag_{c}" for c in carry] + [f"_bprev_{c}" for c in carry] + ["_rn", "_is_last", "_bprev_exists"]
+    helpers += [f"_cs_{c}" for c in cumsum] + [f"_cso_{c}" for c in cumsum]
     if with_seq:
         helpers.append("_offset")
     if not keep_bucket:

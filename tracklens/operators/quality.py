@@ -110,7 +110,7 @@ def reject_reason(max_kn: float = MAX_SPEED_KN) -> Column:
             .when(~speed_ok(max_kn), F.lit("implausible_speed")))
 
 
-def clean_typed(resolved: DataFrame, max_kn: float = MAX_SPEED_KN) -> DataFrame:
+def clean_typed(resolved: DataFrame, max_kn: float = MAX_SPEED_KN, passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows that pass every cleaning rule, converting each text value once per row.
 
     Each row's converted values are built once as a struct; the rules test the struct's
@@ -118,7 +118,7 @@ def clean_typed(resolved: DataFrame, max_kn: float = MAX_SPEED_KN) -> DataFrame:
     Catalyst from copying the conversions into the pushed-down filter, where they would run
     again for every column mention.
     """
-    out = [c for c in TYPED_COLUMNS] + (["layout"] if "layout" in resolved.columns else [])
+    out = [c for c in TYPED_COLUMNS] + (["layout"] if "layout" in resolved.columns else []) + list(passthrough)
     conv = {"mmsi": parse_id("mmsi"), "ts": parse_report_time("timestamp"), "lat": parse_decimal("lat"),
             "lon": parse_decimal("lon"), "sog": parse_decimal("sog")}
     row = F.struct(*[(conv[c] if c in conv else F.col(c)).alias(c) for c in out])

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 
 def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    """Great-circle distance in nm, clamped like the Spark expression."""
-    return (f"(2 * 3440.065 * asin(least(1.0, sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) "
-            f"+ cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))))")
+    """Great-circle distance in nm, clamped like the Spark expression (NULL stays NULL)."""
+    root = (f"sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) "
+            f"+ cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))")
+    return f"(2 * 3440.065 * asin(CASE WHEN {root} > 1 THEN 1.0 ELSE {root} END))"
 
 
 RESOLVED_SQL = """
