@@ -25,6 +25,7 @@ CASES = [
     (J.encounter_episodes, J.ENCOUNTER_EPISODES_SQL),
     (J.encounter_rate_by_cell, J.ENCOUNTER_RATE_BY_CELL_SQL),
     (J.nearest_vessel_per_ping, J.NEAREST_VESSEL_PER_PING_SQL),
+    (J.cpa_tcpa, J.CPA_TCPA_SQL),
     (J.encounter_graph_components, J.ENCOUNTER_GRAPH_COMPONENTS_SQL),
     (J.stage_counts, J.STAGE_COUNTS_SQL),
 ]

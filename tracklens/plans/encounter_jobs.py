@@ -23,7 +23,7 @@ from tracklens.operators.graph import component_sizes, connected_components
 from tracklens.operators.quality import exclude_names, underway_filter
 from tracklens.plans import pipeline
 from tracklens.plans.ingest_jobs import feeds, work_dir
-from tracklens.plans.sqlparts import BLOCKLIST_SQL, CLEAN_SQL, PAIRS_SQL, PREPARE_ORDER, PREPARED_SQL, \
+from tracklens.plans.sqlparts import BLOCKLIST_SQL, CLEAN_SQL, PAIRS_SQL, PREPARE_ORDER, PREPARED_SQL, parse_decimal_sql, \
     haversine_sql, pairs_sql
 from tracklens.sources.sinks import event_reports, write_event_reports
 from tracklens.sources.tables import AREAS, read_table
@@ -415,3 +415,23 @@ UNION ALL SELECT 'no_jumps', 6, (SELECT count(*) FROM no_jumps)
 UNION ALL SELECT 'deduplicated', 7, (SELECT count(*) FROM prepared)
 UNION ALL SELECT 'pairs', 8, (SELECT count(*) FROM pairs)
 UNION ALL SELECT 'event', 9, (SELECT least(count(*), 1) FROM pairs)"""
+
+
+CPA_TCPA_SQL = "WITH " + PAIRS_SQL + f""",
+m AS (
+  SELECT p.mmsi_a, p.mmsi_b, p.event_ts,
+         (p.lon_b - p.lon_a) * 60 * cos(radians(p.lat_a)) AS x, (p.lat_b - p.lat_a) * 60 AS y,
+         b.sog * sin(radians(cb)) - a.sog * sin(radians(ca)) AS wx,
+         b.sog * cos(radians(cb)) - a.sog * cos(radians(ca)) AS wy
+  FROM pairs p
+  JOIN (SELECT mmsi, ts, sog, {parse_decimal_sql('cog')} AS ca FROM prepared) a
+    ON a.mmsi = p.mmsi_a AND a.ts = p.event_ts
+  JOIN (SELECT mmsi, ts, sog, {parse_decimal_sql('cog')} AS cb FROM prepared) b
+    ON b.mmsi = p.mmsi_b AND b.ts = p.event_ts
+  WHERE ca >= 0 AND ca < 360 AND cb >= 0 AND cb < 360
+),
+t AS (SELECT *, CASE WHEN wx * wx + wy * wy = 0 THEN 0.0 ELSE -(x * wx + y * wy) / (wx * wx + wy * wy) END AS tt
+      FROM m)
+SELECT mmsi_a, mmsi_b, event_ts, tt * 60 AS tcpa_min,
+       sqrt(pow(x + wx * greatest(tt, 0), 2) + pow(y + wy * greatest(tt, 0), 2)) AS cpa_nm
+FROM t"""
