@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm.corpus import shingles, slices
+from tracklens.llm.corpus import bit_table, may_hold, shingles, slices
 from tracklens.sources.tables import read_table
 
 WINDOW = 8
@@ -31,9 +31,6 @@ month months year years mph kmh knots c f k degrees percent usd eur gbp dollar d
 cents""".encode().split())
 NUMBER_WORD, UNIT_WORD, NAME_WORD = 1, 2, 3
 
-# Size of the bit table that leaves out windows which no benchmark item has, in 64-bit cells (4 MB).
-FILTER_CELLS = 1 << 19
-
 SIGNS = re.compile(rb"^[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+|[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+$")
 DIGIT = re.compile(rb"[0-9]")
 CAPITAL, ENDS, MASK = 1 << 62, 1 << 63, (1 << 62) - 1
@@ -97,8 +94,7 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, may_match=None) -> Dat
                 windows = shingles(template, WINDOW)
                 at = np.arange(len(windows))
                 if cells is not None:
-                    bit = windows % np.uint64(FILTER_CELLS * 64)
-                    at = np.flatnonzero(cells[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1))
+                    at = np.flatnonzero(may_hold(cells, windows))
                 literal = np.concatenate([[0], np.cumsum(slots == 0)])
                 width = min(WINDOW, len(template))
                 at = at[2 * (literal[at + width] - literal[at]) >= width]
@@ -117,17 +113,6 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, may_match=None) -> Dat
     return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, place long, window long, slots array<long>")
 
 
-def _bit_table(windows: DataFrame) -> np.ndarray:
-    """Bit ``window mod size`` is set for each window; at most ``FILTER_CELLS`` rows reach the driver."""
-    bit = F.expr(f"window & {FILTER_CELLS * 64 - 1}L")
-    cells = (windows.select(F.shiftright(bit, 6).alias("cell"),
-                            F.expr(f"shiftleft(1L, cast(window & 63L as int))").alias("bit"))
-             .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toPandas())
-    table = np.zeros(FILTER_CELLS, np.int64)
-    table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
                text_col: str = "text", min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``(id_col, item_col, coverage, verbatim)`` for each document that holds a benchmark item.
@@ -139,7 +124,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     another only in its slots is found wherever the other is.
     """
     items = _windows(benchmark, id_col=item_col, text_col=text_col).checkpoint()
-    cells = docs.sparkSession.sparkContext.broadcast(_bit_table(items))
+    cells = docs.sparkSession.sparkContext.broadcast(bit_table(items, "window"))
     sizes = items.groupBy(F.col("id").alias("item")).agg(F.countDistinct("window").alias("size"))
     there = _windows(docs, id_col, text_col, cells).withColumnRenamed("slots", "values")
     pairs = there.select("id", "window", "values").join(
