@@ -1,43 +1,45 @@
-"""Connected components of an undirected vessel graph, computed with DataFrame joins.
-
-Minimum-label propagation with pointer jumping: every round each vertex takes the
-smallest label among itself and its neighbours, then the label of its label. Labels only
-decrease and each round is a join plus an aggregate, so the work is distributed and the
-number of rounds grows with the logarithm of the component diameter in practice. The
-label table is checkpointed every round to keep the lineage short.
+"""Connected components of an undirected graph, computed with DataFrame joins.
+
+Every round, each vertex joins the vertex of its closed neighbourhood that ranks lowest in
+a fresh pseudo-random order, and the edges are rewritten between the merged vertices.
+Edges inside a merged vertex disappear, so the graph shrinks by a constant factor per
+round whatever its shape, long chains included. Neighbourhoods are reduced by partial
+aggregates before they are shuffled, and the joins read checkpointed tables directly, so
+adaptive execution can split the rows of a vertex with very many edges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(vertex, component)`` for every vertex with an edge; ``component`` is the smallest vertex id."""
-    und = (edges.select(F.col(src).alias("v"), F.col(dst).alias("u"))
-           .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("u")))
-           .where(F.col("v") != F.col("u")).distinct()).checkpoint(eager=True)
-    labels = und.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        spread = (und.join(labels.withColumnRenamed("v", "u"), on="u")
-                  .select("v", "label").unionByName(labels)
-                  .groupBy("v").agg(F.min("label").alias("label")))
-        parent = spread.select(F.col("v").alias("label"), F.col("label").alias("grand"))
-        jumped = (spread.join(parent, on="label", how="left")
-                  .select("v", F.least(F.col("label"), F.coalesce("grand", "label")).alias("label"))
-                  ).checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), on="v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+
+def _rank(vertex: str, turn: int) -> Column:
+    return F.struct(F.xxhash64(F.col(vertex), F.lit(turn)).alias("rank"), F.col(vertex).alias("id"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(vertex, component)`` for every vertex with an edge; ``component`` is the smallest vertex id.
+
+    Repeated edges count once. Edges with a null end, and edges from a vertex to itself,
+    link nothing and are left out.
+    """
+    left = (edges.select(F.col(src).alias("v"), F.col(dst).alias("u"))
+            .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("u")))
+            .where(F.col("v") != F.col("u")).distinct()).checkpoint()
+    merged = left.select(F.col("v").alias("vertex"), F.col("v").alias("label")).distinct()
+    turn = 0
+    while not left.isEmpty():
+        target = (left.groupBy("v").agg(F.min(_rank("u", turn)).alias("near"))
+                  .select("v", F.least("near", _rank("v", turn))["id"].alias("to")).checkpoint())
+        merged = (merged.join(target.withColumnRenamed("v", "label"), on="label", how="left")
+                  .select("vertex", F.coalesce("to", "label").alias("label")).checkpoint())
+        left = (left.join(target, on="v").select(F.col("to").alias("from"), F.col("u").alias("v"))
+                .join(target, on="v").select(F.col("from").alias("v"), F.col("to").alias("u"))
+                .where(F.col("v") != F.col("u")).distinct().checkpoint())
+        turn += 1
+    smallest = merged.groupBy("label").agg(F.min("vertex").alias("component"))
+    return merged.join(smallest, on="label").select("vertex", "component")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
