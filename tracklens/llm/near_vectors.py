@@ -60,7 +60,7 @@ def passed_filters(unit: np.ndarray, size: int, codes: int = CODES,
     Larger codes have narrower caps, which close vectors share less often; more of them are
     passed in return.
     """
-    length = max(4, 1 << (unit.shape[1] - 1).bit_length())
+    length = max(32, 1 << (unit.shape[1] - 1).bit_length())
     padded = np.zeros((len(unit), length))
     padded[:, :unit.shape[1]] = unit
     least = NormalDist().inv_cdf(1 - passed * sqrt(size / 256) / size ** 2) * sqrt(2 / length)
