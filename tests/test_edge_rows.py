@@ -63,7 +63,7 @@ def test_edge_rows_meet_their_fates(spark, tmp_path):
     assert round(e["distance_nm"], 4) == 0.0403 and round(e["distance_m"]) == 75
     report = "".join(open(os.path.join(tmp_path, "out", "report", f)).read()
                      for f in sorted(os.listdir(tmp_path / "out" / "report")) if f.startswith("part-"))
-    assert report.startswith("AIS COLLISION DETECTION RESULTS\n" + "=" * 50 + "\n\n")
+    assert report.startswith("Closest encounters of vessels\n" + "=" * 50 + "\n\n")
     assert "Timestamp     : 2021-12-13 02:27:29" in report
     assert "Latitude      : 55.223067" in report and "Distance      : 0.0403 nm (75 m)" in report
     tracks = spark.read.parquet(str(tmp_path / "out" / "tracks"))

@@ -63,6 +63,7 @@ def test_parse_decimal(spark, text, want):
     ("13/12/2021 02:27:29", "2021-12-13 02:27:29"),
     ("2021-12-13 02:27:29", "2021-12-13 02:27:29"),
     ("2021-12-13T02:27:29", "2021-12-13 02:27:29"),
+    ("2021-03-14 02:30:00", "2021-03-14 02:30:00"),  # skipped by the clocks of New York
     (" 31/12/2021 23:59:59 ", "2021-12-31 23:59:59"),
     ("31/11/2021 10:00:00", None), ("13/13/2021 10:00:00", None), ("13/12/21 02:27:29", None),
     ("2021-12-13 02:27:60", None), ("1639362449", None), ("n/a", None), ("", None),
@@ -72,7 +73,7 @@ def test_parse_report_time_in_any_session_zone(spark, text, want):
     for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
         spark.conf.set("spark.sql.session.timeZone", zone)
         try:
-            got = _one(spark, utc_text(parse_report_time("t"), zone), t=text)
+            got = _one(spark, utc_text(parse_report_time("t")), t=text)
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert got == want

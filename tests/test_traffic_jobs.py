@@ -65,3 +65,14 @@ def test_speed_quantiles_rank_error(spark, sf_dir):
             hi = sum(x <= v for x in vals)
             target = math.ceil(p * n)
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_conflicting_positions_on_both_sides_of_the_date_line(spark, small_dir, tmp_path):
+    feed = spark.read.parquet(f"{small_dir}/ais_positions.parquet")
+    rows = spark.createDataFrame([("0", "-179.999"), ("0", "0"), ("0", "179.999")], "latitude string, longitude string")
+    fixed = {"mmsi": "219000001", "report_time": "2021-12-05 10:00:00", "sog": "9.0", "source_file": "positions-2021-12-05.csv"}
+    made = rows.select(*[F.col(c) if c in rows.columns else F.lit(fixed.get(c)).cast("string").alias(c) for c in feed.columns])
+    made.write.parquet(str(tmp_path / "ais_positions.parquet"))
+    spark.read.parquet(f"{small_dir}/ais_positions_alt.parquet").limit(0).write.parquet(str(tmp_path / "ais_positions_alt.parquet"))
+    row, = J.conflicting_positions(spark, str(tmp_path)).collect()
+    assert row["reports"] == 3 and row["max_separation_nm"] > 10_000

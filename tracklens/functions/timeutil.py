@@ -44,10 +44,9 @@ def time_bucket(ts: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(c) / seconds)
 
 
-def utc_text(ts: Column | str, session_time_zone: str) -> Column:
-    """Render a timestamp as ``yyyy-MM-dd HH:mm:ss`` UTC wall-clock text.
-
-    ``date_format`` renders in the session zone; shifting by that zone first cancels it.
-    """
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(F.to_utc_timestamp(c, session_time_zone), "yyyy-MM-dd HH:mm:ss")
+def utc_text(ts: Column | str) -> Column:
+    """Render a timestamp as ``yyyy-MM-dd HH:mm:ss`` UTC wall-clock text, in any session time zone."""
+    c = F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts)
+    day, second = F.date_from_unix_date(F.floor(c / 86400).cast("int")), F.pmod(c, F.lit(86400))
+    text = F.format_string("%s %02d:%02d:%02d", day.cast("string"), F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.when(c.isNotNull(), text)

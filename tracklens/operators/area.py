@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklens.functions.geo import flat_box_predicate, haversine_nm, safe_box_predicate
-from tracklens.functions.timeutil import utc_literal
+from tracklens.functions.timeutil import utc_date, utc_literal
 
 # Default area of interest: centre (degrees), radius (nm) and closed UTC time range.
 DEFAULT_CENTRE = (55.225, 14.245)
@@ -41,3 +41,13 @@ def radius_filter(df: DataFrame, centre: tuple[float, float] = DEFAULT_CENTRE,
     prefilter = safe_box_predicate("lat", "lon", centre[0], centre[1], radius_nm)
     dist = haversine_nm(F.lit(float(centre[0])), F.lit(float(centre[1])), F.col("lat"), F.col("lon"))
     return df.where(prefilter).withColumn(out_col, dist).where(F.col(out_col) <= radius_nm)
+
+
+def during_areas(reports: DataFrame, areas: DataFrame) -> DataFrame:
+    """Reports with each area whose closed range ``start_ts`` to ``end_ts`` holds their time.
+
+    Reports and areas meet on the UTC day, so the join has a key however many areas there are.
+    """
+    days = areas.withColumn("_day", F.explode(F.sequence(utc_date("start_ts"), utc_date("end_ts"))))
+    return (reports.withColumn("_day", utc_date("ts")).join(days, on="_day")
+            .where(F.col("ts").between(F.col("start_ts"), F.col("end_ts"))).drop("_day"))

@@ -175,7 +175,7 @@ def ingest(feed_map: dict[str, DataFrame], out_dir: str) -> tuple[str, str]:
     try:
         kept = verdict.where(F.col("reason").isNull()).select(
             *quality.TYPED_COLUMNS, "layout", utc_date("ts").alias("report_date"))
-        (kept.repartition("report_date").write.mode("overwrite").partitionBy("report_date")
+        (kept.hint("rebalance", "report_date").write.mode("overwrite").partitionBy("report_date")
          .parquet(typed_path))
         (verdict.where(F.col("reason").isNotNull())
          .select("layout", "source_file", *raw, "reason").write.mode("overwrite").parquet(quarantine_path))

@@ -24,7 +24,7 @@ from tracklens.operators.quality import MAX_SPEED_KN, MIN_TRANSIT_KN, TYPED_COLU
     typed_reports, underway_filter
 from tracklens.operators.tracks import event_tracks
 from tracklens.sources.feeds import stack_feeds
-from tracklens.sources.sinks import write_event_reports
+from tracklens.sources.sinks import DEFAULT_TITLE, write_event_reports
 
 CLEAN_COLUMNS = TYPED_COLUMNS
 # Order of a vessel's reports within one second: position, speed, name, then the rest.
@@ -92,7 +92,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def closest_encounter(prepared: DataFrame, out_dir: str | None = None, half_window_s: int = 600,
-                      title: str = "AIS COLLISION DETECTION RESULTS") -> DataFrame:
+                      title: str = DEFAULT_TITLE) -> DataFrame:
     """The single closest same-second pair among prepared reports, with distance in metres.
 
     With ``out_dir``, also write the side outputs: ``report/`` holds the event's text

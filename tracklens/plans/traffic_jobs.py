@@ -14,9 +14,9 @@ from tracklens.functions.geo import grid_cell, haversine_nm
 from tracklens.functions.text import DEFAULT_BLOCKLIST, normalised_name, parse_decimal, parse_id, trimmed
 from tracklens.functions.timeutil import utc_date, utc_floor
 from tracklens.operators import motion, quality
+from tracklens.operators.area import during_areas
 from tracklens.operators.quality import TYPED_COLUMNS
 from tracklens.plans import pipeline
-from tracklens.plans.history_jobs import broadcast_chunks
 from tracklens.plans.ingest_jobs import feeds
 from tracklens.plans.sqlparts import CLEAN_SQL, DEDUP_SQL, haversine_sql
 from tracklens.sources.feeds import stack_feeds
@@ -130,13 +130,7 @@ GROUP BY w.word"""
 def _areas_join(d: DataFrame, areas: DataFrame) -> DataFrame:
     """Rows of ``d`` within each area's time range, with ``inside`` and the area id."""
     a = areas.select("area_id", "centre_lat", "centre_lon", "radius_nm", "start_ts", "end_ts")
-    parts = []
-    for piece in broadcast_chunks(a, "area_id"):
-        parts.append(d.join(piece, d.ts.between(piece.start_ts, piece.end_ts), "inner"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("inside", haversine_nm("centre_lat", "centre_lon", "lat", "lon") <= F.col("radius_nm"))
+    return during_areas(d, a).withColumn("inside", haversine_nm("centre_lat", "centre_lon", "lat", "lon") <= F.col("radius_nm"))
 
 
 def area_vessel_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,11 +271,12 @@ def conflicting_positions(spark: SparkSession, data_dir: str, min_separation_nm:
         F.sum("_n").alias("reports"), F.min("lat").alias("_a"), F.max("lat").alias("_b"),
         F.min("lon").alias("_c"), F.max("lon").alias("_d"))
     # Any two points of the box are at most its diagonal apart (longitude span taken at
-    # the latitude nearer the equator, where a degree of longitude is longest).
+    # the latitude nearer the equator, where a degree of longitude is longest). A box wider than
+    # half the globe has no such bound.
     near_eq = F.when(F.col("_a") * F.col("_b") <= 0, F.lit(0.0)).otherwise(
         F.least(F.abs("_a"), F.abs("_b")))
     diag = haversine_nm(near_eq, F.col("_c"), near_eq, F.col("_d")) + haversine_nm("_a", "_c", "_b", "_c")
-    suspects = box.where(diag > min_separation_nm).select("mmsi", "ts", "reports")
+    suspects = box.where((diag > min_separation_nm) | (F.col("_d") - F.col("_c") > 180)).select("mmsi", "ts", "reports")
     sp = pos.join(suspects.select("mmsi", "ts"), ["mmsi", "ts"])
     left = sp.select("mmsi", "ts", F.col("lat").alias("la"), F.col("lon").alias("oa"))
     right = sp.select("mmsi", "ts", F.col("lat").alias("lb"), F.col("lon").alias("ob"))
@@ -354,7 +349,7 @@ def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.col("_n") - 1).alias("repeat_rows"))
         typed = quality.typed_reports(stack_feeds({layout: df}))
         ok = quality.clean_condition()
-        file_date = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})\.csv$", 1))
+        file_date = F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})\.csv$", 1).try_cast("date")
         per = typed.withColumn("_ok", F.coalesce(ok, F.lit(False))).groupBy("source_file").agg(
             F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("_ok"), 1)).alias("kept"),
             F.count(F.when(~F.col("_ok"), 1)).alias("rejected"),
@@ -371,7 +366,7 @@ def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reports that arrived in a daily file later than their report day."""
     c = clean(spark, data_dir)
-    file_date = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})\.csv$", 1))
+    file_date = F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})\.csv$", 1).try_cast("date")
     x = c.select("source_file", "mmsi", "ts", file_date.alias("file_date"), utc_date("ts").alias("_d"))
     return x.where(F.col("_d") < F.col("file_date")).select(
         "source_file", "mmsi", "ts", "file_date", F.datediff("file_date", "_d").alias("lateness_days"))

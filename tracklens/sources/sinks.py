@@ -12,7 +12,7 @@ from tracklens.functions.geo import METRES_PER_NM
 from tracklens.functions.timeutil import utc_text
 
 # Heading written above each event record.
-DEFAULT_TITLE = "AIS COLLISION DETECTION RESULTS"
+DEFAULT_TITLE = "Closest encounters of vessels"
 RULE = "=" * 50
 
 
@@ -25,7 +25,6 @@ def event_reports(events: DataFrame) -> DataFrame:
 
     Positions use 6 decimals and the distance 4; metres are rounded half to even.
     """
-    tz = events.sparkSession.conf.get("spark.sql.session.timeZone")
     metres = F.bround(F.col("distance_nm") * METRES_PER_NM, 0).cast("bigint").cast("string")
     lines = [
         F.concat(F.lit("Vessel A MMSI : "), F.col("mmsi_a").cast("string")),
@@ -34,7 +33,7 @@ def event_reports(events: DataFrame) -> DataFrame:
         F.concat(F.lit("Vessel B MMSI : "), F.col("mmsi_b").cast("string")),
         F.concat(F.lit("Vessel B Name : "), _name_or_unknown("name_b")),
         F.lit(""),
-        F.concat(F.lit("Timestamp     : "), utc_text("event_ts", tz)),
+        F.concat(F.lit("Timestamp     : "), utc_text("event_ts")),
         F.concat(F.lit("Latitude      : "), F.format_string("%.6f", F.col("lat_a"))),
         F.concat(F.lit("Longitude     : "), F.format_string("%.6f", F.col("lon_a"))),
         F.concat(F.lit("Distance      : "), F.format_string("%.4f", F.col("distance_nm")), F.lit(" nm ("),
@@ -52,12 +51,3 @@ def write_event_reports(events: DataFrame, path: str, title: str = DEFAULT_TITLE
     (event_reports(events)
      .select(F.concat(F.lit(header), F.col("report")).alias("value"))
      .write.mode("overwrite").text(path))
-
-
-def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing earlier output at ``path``.
-
-    Rows are clustered by the partition columns first, so each task writes few files.
-    """
-    (df.repartition(*partition_cols).write.mode("overwrite").partitionBy(*partition_cols)
-     .format(fmt).save(path))
