@@ -9,8 +9,6 @@ from tracklens.operators.motion import DEFAULT_BUCKET_SECONDS, report_order, wit
 
 # Half-width of the track window around an event, seconds.
 DEFAULT_HALF_WINDOW_S = 600
-# Events are broadcast to the track join only when their count is known to be at most this.
-BROADCAST_MAX_EVENTS = 100_000
 
 EVENT_KEY = ("mmsi_a", "mmsi_b", "event_ts")
 
@@ -25,13 +23,12 @@ def event_roles(events: DataFrame) -> DataFrame:
 
 
 def event_tracks(events: DataFrame, pings: DataFrame, half_window_s: int = DEFAULT_HALF_WINDOW_S,
-                 events_bound: int | None = None, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each event vessel's reports with ``event_ts − w ≤ ts ≤ event_ts + w``, bounds in whole seconds.
 
     The interval join matches on vessel id and time bucket, so even the busiest vessel's
     reports spread over many tasks; each event role is repeated for the few buckets its
-    window touches. ``events_bound``, when given and small, lets the event side be
-    broadcast. ``seq`` is the 1-based position by ``ts`` within event and role.
+    window touches. ``seq`` is the 1-based position by ``ts`` within event and role.
     """
     roles = event_roles(events).select(
         *EVENT_KEY, "role", "mmsi",
@@ -40,8 +37,6 @@ def event_tracks(events: DataFrame, pings: DataFrame, half_window_s: int = DEFAU
     )
     roles = roles.withColumn("_b", F.explode(F.sequence(
         F.floor(F.unix_seconds("_lo") / bucket_seconds), F.floor(F.unix_seconds("_hi") / bucket_seconds))))
-    if events_bound is not None and events_bound <= BROADCAST_MAX_EVENTS:
-        roles = F.broadcast(roles)
     p = pings.select(F.col("mmsi").alias("_m"), "ts", "lat", "lon",
                      F.floor(F.unix_seconds("ts") / bucket_seconds).alias("_pb"))
     cond = (roles.mmsi == p._m) & (roles._b == p._pb) & p.ts.between(roles._lo, roles._hi)

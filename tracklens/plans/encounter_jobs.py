@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.functions.geo import METRES_PER_NM, haversine_nm
@@ -19,6 +19,7 @@ from tracklens.functions.timeutil import utc_literal
 from tracklens.operators import encounters as enc
 from tracklens.operators import pair_analytics as pa
 from tracklens.operators import tracks as trk
+from tracklens.operators.area import during_areas
 from tracklens.operators.graph import component_sizes, connected_components
 from tracklens.operators.quality import exclude_names, underway_filter
 from tracklens.plans import pipeline
@@ -30,8 +31,6 @@ from tracklens.sources.tables import AREAS, read_table
 
 PREPARED_COLUMNS = ("mmsi", "ts", "lat", "lon", "sog", "cog", "ship_type", "ship_name", "nav_status", "source_file",
                     "dist_to_centre")
-# Watch areas are joined to reports by broadcast in chunks of at most this many areas.
-AREA_CHUNK = 1000
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,7 @@ def _events_and_prepared(spark: SparkSession, data_dir: str, k: int) -> tuple[Da
 def event_tracks(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """Both vessels' prepared reports within ten minutes of each of the ``k`` closest events."""
     events, prep = _events_and_prepared(spark, data_dir, k)
-    return trk.event_tracks(events, prep, events_bound=k)
+    return trk.event_tracks(events, prep)
 
 
 TRACKS_SQL = CLOSEST_SQL + """,
@@ -115,7 +114,7 @@ FROM prepared"""
 def track_polylines(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """One labelled, time-ordered position list per event and vessel."""
     events, prep = _events_and_prepared(spark, data_dir, k)
-    return trk.track_polylines(trk.event_tracks(events, prep, events_bound=k), events)
+    return trk.track_polylines(trk.event_tracks(events, prep), events)
 
 
 TRACK_POLYLINES_SQL = "WITH " + TRACKS_SQL + """
@@ -131,7 +130,7 @@ GROUP BY t.mmsi_a, t.mmsi_b, t.event_ts, t.role, t.mmsi"""
 def track_endpoints(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """First and last position of each event track."""
     events, prep = _events_and_prepared(spark, data_dir, k)
-    return trk.track_endpoints(trk.event_tracks(events, prep, events_bound=k))
+    return trk.track_endpoints(trk.event_tracks(events, prep))
 
 
 TRACK_ENDPOINTS_SQL = "WITH " + TRACKS_SQL + """
@@ -228,29 +227,16 @@ QUALIFY row_number() OVER (PARTITION BY CAST(event_ts AS DATE) ORDER BY distance
 def area_prepared(clean: DataFrame, areas: DataFrame) -> DataFrame:
     """Prepared reports per watch area, each with its own centre, radius and time range.
 
-    One pass over the reports: the areas are broadcast (they are few; larger tables are
-    processed in broadcast chunks), a latitude band discards most rows before the
-    distance test, and jumps and repeats are judged per area and vessel.
+    Reports meet the areas of their day; jumps and repeats are judged per area and vessel.
+    The reports under way are checkpointed, so the steps after them read the feeds once.
     """
     named = exclude_names(clean, DEFAULT_BLOCKLIST)
-    a = areas.select(
-        "area_id", "centre_lat", "centre_lon", "radius_nm", "start_ts", "end_ts",
-        (F.greatest(F.degrees(F.col("radius_nm") / 3440.065), F.col("radius_nm") / 60.0) + 1e-9).alias("_dlat"))
-    n = a.count()
-    ordered = a.withColumn("_i", F.row_number().over(Window.orderBy("area_id")) - 1)
-    chunks = []
-    for lo in range(0, max(n, 1), AREA_CHUNK):
-        part = F.broadcast(ordered.where((F.col("_i") >= lo) & (F.col("_i") < lo + AREA_CHUNK)).drop("_i"))
-        cond = (named.ts.between(part.start_ts, part.end_ts)
-                & (F.abs(named.lat - part.centre_lat) <= part._dlat))
-        chunks.append(named.join(part, cond, "inner"))
-    joined = chunks[0]
-    for c in chunks[1:]:
-        joined = joined.unionByName(c)
-    in_area = (joined.withColumn("dist_to_centre", haversine_nm("centre_lat", "centre_lon", "lat", "lon"))
+    circles = areas.select("area_id", "centre_lat", "centre_lon", "radius_nm", "start_ts", "end_ts")
+    in_area = (during_areas(named, circles)
+               .withColumn("dist_to_centre", haversine_nm("centre_lat", "centre_lon", "lat", "lon"))
                .where(F.col("dist_to_centre") <= F.col("radius_nm"))
-               .drop("centre_lat", "centre_lon", "radius_nm", "start_ts", "end_ts", "_dlat"))
-    underway = underway_filter(in_area)
+               .drop("centre_lat", "centre_lon", "radius_nm", "start_ts", "end_ts"))
+    underway = pipeline.checkpointed(underway_filter(in_area))
     return pipeline.drop_jumps_and_repeats(underway, keys=("area_id", "mmsi"))[1]
 
 
@@ -379,13 +365,14 @@ SELECT mmsi, component, count(*) OVER (PARTITION BY component) AS component_size
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving each stage of the closest-encounter job, to audit where data is lost.
 
-    The five filter stages are counted in a single pass with conditional counts; the
-    window, join and top-1 stages are counted on their own outputs.
+    Each stage is counted on its own output. The reports under way are checkpointed, so
+    the stages from there on do not read the feeds again.
     """
     f = feeds(spark, data_dir)
     typed = pipeline.typed_feeds(f)
     clean = pipeline.clean_pings(f)
     named, in_area, underway = pipeline.prepare_stages(clean)
+    underway = pipeline.checkpointed(underway)
     no_jumps, dedup = pipeline.drop_jumps_and_repeats(underway)
     pairs = enc.proximity_pairs(dedup)
     event = enc.closest_approach(pairs, 1)

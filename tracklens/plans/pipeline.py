@@ -81,13 +81,22 @@ def prepare_pings(clean: DataFrame, words: Sequence[str] = DEFAULT_BLOCKLIST,
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Restrict clean reports to the area and period and remove noise, in the fixed order:
     service-craft names, time range and radius, transit speed, jumps, same-second repeats.
-    Output: the input columns plus ``dist_to_centre``; unique on ``(mmsi, ts)``."""
+    Output: the input columns plus ``dist_to_centre``; unique on ``(mmsi, ts)``.
+
+    The reports under way are checkpointed: the steps that follow, and whatever uses their
+    result several times, read that small table and not ``clean`` again."""
     _, _, underway = prepare_stages(clean, words, centre, radius_nm, start, end, min_kn, max_kn)
-    return drop_jumps_and_repeats(underway, max_step_nm, bucket_seconds)[1]
+    return drop_jumps_and_repeats(checkpointed(underway), max_step_nm, bucket_seconds)[1]
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage by writing ``df`` to the session's reliable checkpoint folder."""
+    """Cut the lineage by writing ``df`` to the session's reliable checkpoint folder.
+
+    A session without one gets a folder in its warehouse, which all executors share.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(os.path.join(df.sparkSession.conf.get("spark.sql.warehouse.dir"), "_checkpoints"))
     return df.checkpoint(eager=True)
 
 
@@ -107,6 +116,6 @@ def closest_encounter(prepared: DataFrame, out_dir: str | None = None, half_wind
     if out_dir is not None:
         event = checkpointed(event)
         write_event_reports(event, os.path.join(out_dir, "report"), title=title)
-        tracks = event_tracks(event, prepared, half_window_s=half_window_s, events_bound=1)
+        tracks = event_tracks(event, prepared, half_window_s=half_window_s)
         tracks.orderBy("role", "ts").write.mode("overwrite").parquet(os.path.join(out_dir, "tracks"))
     return event.withColumn("distance_m", F.col("distance_nm") * METRES_PER_NM)

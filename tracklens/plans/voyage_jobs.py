@@ -19,12 +19,18 @@ from tracklens.functions.geo import EARTH_RADIUS_NM, haversine_nm
 from tracklens.functions.timeutil import utc_date
 from tracklens.operators import motion
 from tracklens.plans.encounter_jobs import prepared
+from tracklens.plans.pipeline import checkpointed
 from tracklens.plans.sqlparts import DEDUP_SQL, PREPARED_SQL, haversine_sql
 from tracklens.plans.traffic_jobs import deduped
 
 
 
 
+def _reports(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Id, time and place of every deduplicated report, written once for the several passes over it."""
+    return checkpointed(deduped(spark, data_dir).select("mmsi", "ts", "lat", "lon", *more))
+
+
 def _steps(df: DataFrame, keys=("mmsi",)) -> DataFrame:
     x = motion.with_previous(df, list(keys), motion.report_order(), ["ts", "lat", "lon"])
     step = F.when(F.col("has_prev"), haversine_nm("prev_lat", "prev_lon", "lat", "lon"))
@@ -72,8 +78,7 @@ FROM s GROUP BY mmsi"""
 
 def trip_segments(spark: SparkSession, data_dir: str, max_gap_s: int = 1800) -> DataFrame:
     """Trips cut wherever a vessel's reporting pauses longer than ``max_gap_s``."""
-    d = deduped(spark, data_dir).select("mmsi", "ts", "lat", "lon")
-    s = _steps(d)
+    s = _steps(_reports(spark, data_dir))
     s = s.withColumn("_start", F.when(~F.col("has_prev") | (F.col("gap_s") > max_gap_s), 1).otherwise(0))
     numbered = motion.with_previous(s.drop("has_prev", "prev_ts", "prev_lat", "prev_lon"), ["mmsi"], motion.report_order(), [],
                                     cumsum=["_start"])
@@ -99,7 +104,7 @@ FROM n GROUP BY mmsi, trip_no"""
 
 def reporting_gaps(spark: SparkSession, data_dir: str, min_gap_s: int = 600) -> DataFrame:
     """Silences longer than ``min_gap_s`` per vessel, with the distance moved meanwhile."""
-    s = _steps(deduped(spark, data_dir).select("mmsi", "ts", "lat", "lon"))
+    s = _steps(_reports(spark, data_dir))
     return s.where(F.col("gap_s") > min_gap_s).select(
         "mmsi", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"),
         F.col("gap_s").cast("bigint").alias("gap_s"), F.col("step_nm").alias("gap_nm"))
@@ -115,7 +120,7 @@ FROM s WHERE epoch(ts) - epoch(pt) > 600"""
 
 def implied_speed_outliers(spark: SparkSession, data_dir: str, max_kn: float = 50.0) -> DataFrame:
     """Reports whose distance from the previous report implies more than ``max_kn`` knots."""
-    s = _steps(deduped(spark, data_dir).select("mmsi", "ts", "lat", "lon"))
+    s = _steps(_reports(spark, data_dir))
     implied = F.col("step_nm") / (F.col("gap_s") / 3600.0)
     return s.where(F.col("has_prev")).withColumn("implied_kn", implied).where(F.col("implied_kn") > max_kn).select(
         "mmsi", "ts", "prev_ts", "step_nm", "implied_kn")
@@ -131,8 +136,7 @@ SELECT mmsi, ts, prev_ts, step_nm, step_nm / h AS implied_kn FROM k WHERE step_n
 
 def sog_vs_implied_speed(spark: SparkSession, data_dir: str, max_gap_s: int = 120) -> DataFrame:
     """Per vessel: reported speed against the speed implied by consecutive positions."""
-    d = deduped(spark, data_dir).select("mmsi", "ts", "lat", "lon", "sog")
-    s = _steps(d).where(F.col("has_prev") & (F.col("gap_s") <= max_gap_s) & F.col("sog").isNotNull())
+    s = _steps(_reports(spark, data_dir, "sog")).where(F.col("has_prev") & (F.col("gap_s") <= max_gap_s) & F.col("sog").isNotNull())
     s = s.withColumn("_imp", F.col("step_nm") / (F.col("gap_s") / 3600.0))
     return s.groupBy("mmsi").agg(
         F.count(F.lit(1)).alias("samples"), F.avg("sog").alias("mean_sog"), F.avg("_imp").alias("mean_implied_kn"),
