@@ -64,8 +64,8 @@ class TemplateWords(dict):
         return code
 
 
-def templates(text: str | None, known: TemplateWords) -> tuple[np.ndarray, np.ndarray]:
-    """Template codes of a text's words, and the value in each slot (0 where the word is literal)."""
+def templates(text: str | None, known: TemplateWords) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Template codes of a text's words, the text as written, and where in it each coded word stands."""
     written = text.encode().split() if text else []
     codes = np.fromiter(map(known.__getitem__, written), np.uint64, len(written))
     starts = np.ones(len(codes), bool)
@@ -73,11 +73,17 @@ def templates(text: str | None, known: TemplateWords) -> tuple[np.ndarray, np.nd
     name = (codes & np.uint64(CAPITAL) != 0) & ~starts
     plain = codes & np.uint64(MASK)
     template = np.where(name, np.uint64(NAME_WORD), plain)
-    slots = np.zeros(len(codes), np.uint64)
-    for i in np.flatnonzero((template > 0) & (template <= NAME_WORD)):
-        slots[i] = xxhash.xxh3_64_intdigest(SIGNS.sub(b"", written[i]).lower()) | 1
-    spoken = template > 0
-    return template[spoken], slots[spoken]
+    spoken = np.flatnonzero(template)
+    return template[spoken], written, spoken
+
+
+def slot_values(template: np.ndarray, written: list[bytes], spoken: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The values in the slots of each window, given by the places of its words; 0 where a word is literal."""
+    values = np.zeros(len(template), np.uint64)
+    used = np.unique(windows)
+    for i in used[template[used] <= NAME_WORD].tolist():
+        values[i] = xxhash.xxh3_64_intdigest(SIGNS.sub(b"", written[spoken[i]]).lower()) | 1
+    return values[windows].view(np.int64)
 
 
 def _windows(docs: DataFrame, id_col: str, text_col: str, may_match=None) -> DataFrame:
@@ -90,18 +96,19 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, may_match=None) -> Dat
         for part in slices(batches):
             rows, places, found, values = [], [], [], []
             for row, text in enumerate(part.column(1).to_pylist()):
-                template, slots = templates(text, known)
+                template, written, spoken = templates(text, known)
                 windows = shingles(template, WINDOW)
                 at = np.arange(len(windows))
                 if cells is not None:
                     at = np.flatnonzero(may_hold(cells, windows))
-                literal = np.concatenate([[0], np.cumsum(slots == 0)])
+                literal = np.concatenate([[0], np.cumsum(template > NAME_WORD)])
                 width = min(WINDOW, len(template))
                 at = at[2 * (literal[at + width] - literal[at]) >= width]
                 rows.append(np.full(len(at), row))
                 places.append(at)
                 found.append(windows[at])
-                values.extend(slots[i:i + width].view(np.int64) for i in at)
+                if len(at):
+                    values.extend(slot_values(template, written, spoken, at[:, None] + np.arange(width)))
             rows = np.concatenate(rows)
             ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
             flat = pa.array(np.concatenate(values) if values else np.zeros(0, np.int64), pa.int64())
