@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import keep_one_of_near_copies
 from tracklens.llm.near_texts import near_text_groups
 from tracklens.llm.near_vectors import near_vector_groups
 from tracklens.llm.repeated_text import LENGTH, remove_repeats
@@ -23,13 +24,13 @@ def _components(ids, linked):
     return label
 
 
-def _text_groups(texts):
+def _text_groups(texts, width=3, percent=90):
     sets = {}
     for i, text in texts.items():
         words = (text or "").encode().lower().split()
-        sets[i] = {b" ".join(words[j:j + 3]) for j in range(max(1, len(words) - 2))} if words else set()
+        sets[i] = {b" ".join(words[j:j + width]) for j in range(max(1, len(words) - width + 1))} if words else set()
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
-              and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+              and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     label = _components(sets, linked)
     return {i: (len(s), label[i]) for i, s in sets.items()}
 
@@ -55,6 +56,15 @@ def test_text_groups_of_a_family_of_copies(spark):
         texts[i] = " ".join(copy[:chance.choice([12, 30, 90])])
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     assert _as_texts(near_text_groups(df)) == _text_groups(texts)
+    assert _as_texts(near_text_groups(df, width=5, percent=80)) == _text_groups(texts, 5, 80)
+
+
+def test_corpus_keeps_one_of_two_texts_with_two_changed_words(spark):
+    """They share 86 of 106 five-word runs, but less than nine tenths of their three-word runs."""
+    words = [f"w{i}" for i in range(100)]
+    other = [*words[:30], "new", *words[31:70], "new", *words[71:]]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(other))], "doc_id long, text string")
+    assert [r["doc_id"] for r in keep_one_of_near_copies(spark, docs, "").collect()] == [1]
 
 
 def test_vector_groups(spark):
