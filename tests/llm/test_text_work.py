@@ -87,6 +87,15 @@ def test_leaks(spark, docs, no_docs):
     assert find_leaks(no_docs, bench).count() == 0 and find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_with_other_values_in_each_copy(spark):
+    asked = "if a shop sells 48 clips in april and 48 pens in may how many of the 48 boxes did it sell by then"
+    sheet = " and then ".join(asked.replace("48", n) for n in ("50", "72", "96"))
+    longer = asked.replace("clips in", "clips of all kinds in")
+    docs = spark.createDataFrame([(1, sheet), (2, longer)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    assert {(r["doc_id"], r["verbatim"]) for r in find_leaks(docs, bench).collect()} == {(1, False), (2, True)}
+
+
 def test_byte_model_probabilities_add_up(spark):
     """Over all next bytes, the probabilities after any context sum to one."""
     texts = ["abracadabra", "abra cadabra abra"]

@@ -2,9 +2,9 @@
 
 Every text becomes a template: numbers, units and capitalised words inside a sentence turn
 into typed placeholders, and the replaced values are kept as slots. Runs of ``WINDOW``
-template words are hash-joined between corpus and benchmark. A pair of document and item
-counts as a leak when enough of the item's windows are found and the slots agree: each
-value of the item stands for one value of the document throughout.
+template words are hash-joined between corpus and benchmark. A pair of document and item counts as a leak when enough of the
+item's windows are found and the slots agree: each value of the item stands for one value
+throughout an occurrence. A document may hold several, each with values of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.llm.corpus import bit_table, may_hold, shingles, slices
@@ -36,6 +36,10 @@ DIGIT = re.compile(rb"[0-9]")
 CAPITAL, ENDS, MASK = 1 << 62, 1 << 63, (1 << 62) - 1
 
 
+def literal_code(lower: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(lower) & MASK | 4
+
+
 class TemplateWords(dict):
     """For each written word: its code, whether it starts with a capital, and whether it ends a sentence."""
 
@@ -55,7 +59,7 @@ class TemplateWords(dict):
         elif lower in UNITS:
             code = UNIT_WORD
         else:
-            code = xxhash.xxh3_64_intdigest(lower) & MASK | 4
+            code = literal_code(lower)
         if code > NAME_WORD and bare[:1].isupper():
             code |= CAPITAL
         if word[-1:] in b".!?:":
@@ -64,11 +68,15 @@ class TemplateWords(dict):
         return code
 
 
-def templates(text: str | None, known: TemplateWords) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-    """Template codes of a text's words, the text as written, and where in it each coded word stands."""
+def templates(text: str | None, known: TemplateWords, begins: bool = True) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Template codes of a text's words, the text as written, and where in it each coded word stands.
+
+    ``begins`` says whether the first word begins a sentence.
+    """
     written = text.encode().split() if text else []
     codes = np.fromiter(map(known.__getitem__, written), np.uint64, len(written))
     starts = np.ones(len(codes), bool)
+    starts[:1] = begins
     starts[1:] = codes[:-1] >= np.uint64(ENDS)
     name = (codes & np.uint64(CAPITAL) != 0) & ~starts
     plain = codes & np.uint64(MASK)
@@ -86,68 +94,116 @@ def slot_values(template: np.ndarray, written: list[bytes], spoken: np.ndarray,
     return values[windows].view(np.int64)
 
 
-def _windows(docs: DataFrame, id_col: str, text_col: str, may_match=None) -> DataFrame:
-    """``(id, place, window, slots)`` of each template window, of all or of those that the bit table has."""
+def text_windows(template: np.ndarray, written: list[bytes], spoken: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all runs of ``width`` words, and which of them are templates: at least half of their words are literal."""
+    codes = shingles(template, width)
+    literal = np.concatenate([[0], np.cumsum(template > NAME_WORD)])
+    is_template = 2 * (literal[width:] - literal[:-width]) >= width
+    return codes, is_template
+
+
+def _windows(docs: DataFrame, id_col: str, text_col: str, widths: list[int] | None = None, may_match=None) -> DataFrame:
+    """``(id, place, window, slots, own, template)`` of the windows of each text.
+
+    Without ``widths``, the texts are benchmark items: their windows have ``WINDOW`` words, or
+    all words of a shorter text. The first one comes twice if its first word would be taken
+    for a name inside a sentence, with the same ``own`` code. With ``widths``, the windows of
+    each width come that the bit table has. Only a ``template`` has slots.
+    """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = TemplateWords()
-        cells = None if may_match is None else may_match.value
         for part in slices(batches):
-            rows, places, found, values = [], [], [], []
-            for row, text in enumerate(part.column(1).to_pylist()):
-                template, written, spoken = templates(text, known)
-                windows = shingles(template, WINDOW)
-                at = np.arange(len(windows))
-                if cells is not None:
-                    at = np.flatnonzero(may_hold(cells, windows))
-                literal = np.concatenate([[0], np.cumsum(template > NAME_WORD)])
-                width = min(WINDOW, len(template))
-                at = at[2 * (literal[at + width] - literal[at]) >= width]
+            rows, places, found, values, own, kinds = [], [], [], [], [], []
+
+            def add(row, at, codes, is_template, owners, text, width):
+                at = at[is_template[at]]
                 rows.append(np.full(len(at), row))
                 places.append(at)
-                found.append(windows[at])
+                found.append(codes[at])
+                own.append(owners[at])
+                kinds.append(is_template[at])
                 if len(at):
-                    values.extend(slot_values(template, written, spoken, at[:, None] + np.arange(width)))
-            rows = np.concatenate(rows)
+                    values.extend(slot_values(*text, at[:, None] + np.arange(width)) * is_template[at][:, None])
+
+            for row, text in enumerate(part.column(1).to_pylist()):
+                read = templates(text, known)
+                n = len(read[0])
+                for width in [min(WINDOW, n)]:
+                    if not 0 < width <= n:
+                        continue
+                    codes, is_template = text_windows(*read, width)
+                    if widths:
+                        add(row, np.flatnonzero(may_hold(may_match.value, codes)), codes, is_template, codes, read, width)
+                        continue
+                    add(row, np.arange(len(codes)), codes, is_template, codes, read, width)
+                    inside = templates(text, known, begins=False)
+                    other, other_open = text_windows(*inside, width)
+                    if other[0] != codes[0]:
+                        add(row, np.arange(1), other, other_open, codes, inside, width)
             ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
             flat = pa.array(np.concatenate(values) if values else np.zeros(0, np.int64), pa.int64())
+            rows, places, found, own, kinds = (np.concatenate([np.zeros(0, dtype), *x]) for x, dtype in (
+                (rows, np.int64), (places, np.int64), (found, np.uint64), (own, np.uint64), (kinds, bool)))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(rows, pa.int64())), pa.array(np.concatenate(places), pa.int64()),
-                 pa.array(np.concatenate(found).view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), flat)],
-                names=["id", "place", "window", "slots"])
+                [part.column(0).take(pa.array(rows)), pa.array(places), pa.array(found.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(ends), flat), pa.array(own.view(np.int64)), pa.array(kinds)],
+                names=["id", "place", "window", "slots", "own", "template"])
 
-    return docs.select(id_col, text_col).mapInArrow(run, f"id {kind}, place long, window long, slots array<long>")
+    return docs.select(id_col, text_col).mapInArrow(
+        run, f"id {kind}, place long, window long, slots array<long>, own long, template boolean")
+
+
+def _distinct(column: Column) -> Column:
+    return F.size(F.collect_set(column))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
                text_col: str = "text", min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``(id_col, item_col, coverage, verbatim)`` for each document that holds a benchmark item.
 
-    ``coverage`` is the share of the item's distinct windows that the document has.
-    ``verbatim`` says that enough of them are there with the same values in all slots.
-    Texts of fewer than ``WINDOW`` words form one window. Null and blank texts match
-    nothing. Repeated documents and items each count once per id. An item that differs from
-    another only in its slots is found wherever the other is.
+    ``coverage`` is the share of the item's distinct windows that the document has: of all,
+    or of those that are templates, whichever is larger. ``verbatim`` says that enough of
+    them are there with the same values in all slots. Items of fewer than ``WINDOW`` words
+    form one window. Null and blank texts match nothing. Repeated documents and items each
+    count once per id. An item that differs from another only in its slots is found wherever
+    the other is.
     """
-    items = _windows(benchmark, id_col=item_col, text_col=text_col).checkpoint()
+    items = _windows(benchmark, item_col, text_col).withColumnRenamed("id", "item").checkpoint()
     cells = docs.sparkSession.sparkContext.broadcast(bit_table(items, "window"))
-    sizes = items.groupBy(F.col("id").alias("item")).agg(F.countDistinct("window").alias("size"))
-    there = _windows(docs, id_col, text_col, cells).withColumnRenamed("slots", "values")
-    pairs = there.select("id", "window", "values").join(
-        items.select(F.col("id").alias("item"), "window", "slots"), on="window")
-    same = F.col("values") == F.col("slots")
+    widths = sorted(r[0] for r in items.select(F.size("slots")).distinct().collect()) or [WINDOW]
+    sizes = items.groupBy("item").agg(
+        F.countDistinct("own").alias("size"), F.countDistinct(F.when(F.col("template"), F.col("own"))).alias("templates"),
+        (F.max("place") + 1).alias("span"))
+    there = _windows(docs, id_col, text_col, widths, cells)
+    pairs = (there.select("id", F.col("place").alias("at"), "window", F.col("slots").alias("values"))
+             .join(items.join(sizes.select("item", "span"), on="item"), on="window"))
+
+    # Windows of one occurrence lie as far apart as in the item, or nearly so where words were added or left out:
+    # then they share a stretch of one of two grids. An item in scattered parts has the whole document.
+    shift, span = F.col("at") - F.col("place"), F.col("span")
+    stretches = [F.lit(0).cast("long"), shift, F.floor(shift / span), F.floor(shift / span + 0.5)]
+    occurrence = F.explode(F.array(*[F.struct(F.lit(i).alias("kind"), s.alias("start")) for i, s in enumerate(stretches)]))
+    same, template = F.col("values") == F.col("slots"), F.col("template")
     swaps = F.filter(F.arrays_zip("slots", "values"), lambda z: z["slots"] != 0)
-    matched = pairs.groupBy("id", "item", "window", "values", "slots").agg(F.first(F.lit(1)).alias("one"))
-    scored = matched.groupBy("id", "item").agg(
-        F.countDistinct("window").alias("found"), F.countDistinct(F.when(same, F.col("window"))).alias("equal"),
-        F.array_distinct(F.flatten(F.collect_set(swaps))).alias("swaps"))
+    scored = (pairs.select("id", "item", "own", template, same.alias("same"), swaps.alias("swaps"), occurrence.alias("occurrence"))
+              .groupBy("id", "item", "occurrence").agg(
+                  _distinct(F.col("own")).alias("found"), _distinct(F.when(template, F.col("own"))).alias("found_templates"),
+                  _distinct(F.when(F.col("same"), F.col("own"))).alias("equal"),
+                  _distinct(F.when(F.col("same") & template, F.col("own"))).alias("equal_templates"),
+                  F.array_distinct(F.flatten(F.collect_set("swaps"))).alias("swaps")))
     consistent = F.size("swaps") == F.size(F.array_distinct("swaps.slots"))
-    verbatim = F.col("equal") >= min_coverage * F.col("size")
-    return (scored.join(sizes, on="item")
-            .where(verbatim | ((F.col("found") >= min_coverage * F.col("size")) & consistent))
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col),
-                    (F.col("found") / F.col("size")).alias("coverage"), verbatim.alias("verbatim")))
+
+    def share(name: str) -> Column:
+        of_templates = F.when(F.col("templates") > 0, F.col(f"{name}_templates") / F.col("templates"))
+        return F.greatest(F.col(name) / F.col("size"), of_templates)
+
+    verbatim = share("equal") >= min_coverage
+    return (scored.join(sizes, on="item").groupBy("id", "item").agg(
+                F.max(share("found")).alias("coverage"), F.max(verbatim).alias("verbatim"),
+                F.max(verbatim | (share("found") >= min_coverage) & consistent).alias("leaks"))
+            .where("leaks").select(F.col("id").alias(id_col), F.col("item").alias(item_col), "coverage", "verbatim"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
