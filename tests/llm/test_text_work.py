@@ -96,6 +96,16 @@ def test_leaks_with_other_values_in_each_copy(spark):
     assert {(r["doc_id"], r["verbatim"]) for r in find_leaks(docs, bench).collect()} == {(1, False), (2, True)}
 
 
+def test_leaks_of_short_items_and_of_items_made_of_numbers(spark):
+    short, numbers = "What is the capital of France?", "Add 12 kg 15 kg 19 kg 22 kg 31 kg 47 kg"
+    docs = spark.createDataFrame([(1, f"They asked: {short} Nobody knew the answer that day."), (2, f"so {short} he said to them"),
+                                  (3, f"Please do this. {numbers} and write it down"), (4, numbers.replace("1", "3"))],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(1, short), (2, numbers)], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"], r["verbatim"]) for r in find_leaks(docs, bench).collect()} == {
+        (1, 1, True), (2, 1, True), (3, 2, True)}
+
+
 def test_byte_model_probabilities_add_up(spark):
     """Over all next bytes, the probabilities after any context sum to one."""
     texts = ["abracadabra", "abra cadabra abra"]

@@ -2,7 +2,8 @@
 
 Every text becomes a template: numbers, units and capitalised words inside a sentence turn
 into typed placeholders, and the replaced values are kept as slots. Runs of ``WINDOW``
-template words are hash-joined between corpus and benchmark. A pair of document and item counts as a leak when enough of the
+template words are hash-joined between corpus and benchmark; runs with few literal words
+are joined as written. A pair of document and item counts as a leak when enough of the
 item's windows are found and the slots agree: each value of the item stands for one value
 throughout an occurrence. A document may hold several, each with values of its own.
 """
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm.corpus import bit_table, may_hold, shingles, slices
+from tracklens.llm.corpus import WordCodes, bit_table, may_hold, mixed, shingles, slices
 from tracklens.sources.tables import read_table
 
 WINDOW = 8
@@ -40,6 +41,16 @@ def literal_code(lower: bytes) -> int:
     return xxhash.xxh3_64_intdigest(lower) & MASK | 4
 
 
+class LiteralWords(WordCodes):
+    """For each written word: the code that it has as a literal word."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.most:
+            self.clear()
+        code = self[word] = literal_code(SIGNS.sub(b"", word).lower())
+        return code
+
+
 class TemplateWords(dict):
     """For each written word: its code, whether it starts with a capital, and whether it ends a sentence."""
 
@@ -94,11 +105,27 @@ def slot_values(template: np.ndarray, written: list[bytes], spoken: np.ndarray,
     return values[windows].view(np.int64)
 
 
-def text_windows(template: np.ndarray, written: list[bytes], spoken: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all runs of ``width`` words, and which of them are templates: at least half of their words are literal."""
+def text_windows(template: np.ndarray, written: list[bytes], spoken: np.ndarray, width: int,
+                 literals: LiteralWords) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all runs of ``width`` words, and which of them are templates: at least half of their words are literal.
+
+    The others are coded by their words as written.
+    """
     codes = shingles(template, width)
     literal = np.concatenate([[0], np.cumsum(template > NAME_WORD)])
     is_template = 2 * (literal[width:] - literal[:-width]) >= width
+    closed = np.flatnonzero(~is_template)
+    if len(closed):
+        words = template.copy()
+        within = np.zeros(len(template) + 1, np.int64)
+        np.add.at(within, closed, 1)
+        np.add.at(within, closed + width, -1)
+        for i in np.flatnonzero((np.cumsum(within)[:-1] > 0) & (template <= NAME_WORD)).tolist():
+            words[i] = literals[written[spoken[i]]]
+        out = np.full(len(closed), WINDOW + width, np.uint64)
+        for i in range(width):
+            out = mixed(out + words[closed + i])
+        codes[closed] = out
     return codes, is_template
 
 
@@ -113,12 +140,11 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, widths: list[int] | No
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = TemplateWords()
+        known, literals = TemplateWords(), LiteralWords()
         for part in slices(batches):
             rows, places, found, values, own, kinds = [], [], [], [], [], []
 
             def add(row, at, codes, is_template, owners, text, width):
-                at = at[is_template[at]]
                 rows.append(np.full(len(at), row))
                 places.append(at)
                 found.append(codes[at])
@@ -130,16 +156,16 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, widths: list[int] | No
             for row, text in enumerate(part.column(1).to_pylist()):
                 read = templates(text, known)
                 n = len(read[0])
-                for width in [min(WINDOW, n)]:
+                for width in widths or [min(WINDOW, n)]:
                     if not 0 < width <= n:
                         continue
-                    codes, is_template = text_windows(*read, width)
+                    codes, is_template = text_windows(*read, width, literals)
                     if widths:
                         add(row, np.flatnonzero(may_hold(may_match.value, codes)), codes, is_template, codes, read, width)
                         continue
                     add(row, np.arange(len(codes)), codes, is_template, codes, read, width)
                     inside = templates(text, known, begins=False)
-                    other, other_open = text_windows(*inside, width)
+                    other, other_open = text_windows(*inside, width, literals)
                     if other[0] != codes[0]:
                         add(row, np.arange(1), other, other_open, codes, inside, width)
             ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
