@@ -6,13 +6,14 @@ import itertools
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tracklens.llm import byte_model
+from tracklens.llm import byte_model, license_texts
 from tracklens.llm.chat_format import format_chats, read_learnt, read_turns
 from tracklens.llm.decontamination import find_leaks
 from tracklens.llm.language_id import identify_language
@@ -75,6 +76,28 @@ def test_licences(spark, docs, no_docs):
     assert scan_licenses(no_docs, known).count() == 0
 
 
+def test_licence_files_and_headers_as_projects_have_them(spark):
+    bsd = LICENSES["BSD-3-Clause"]
+    folder = Path(license_texts.__file__).parent / "licenses"
+    apache = (folder / "Apache-2.0.txt").read_text().replace("Copyright [yyyy] [name of copyright owner]", "Copyright 2020 A. Holder")
+    gpl = (folder / "GPL-3.0-only.txt").read_text()
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+import os"""
+    texts = {"MIT": "MIT License\n\nCopyright (c) 2020 A. Holder\n" + LICENSES["MIT"],
+             "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2020, A. Holder\nAll rights reserved.\n" + bsd,
+             "Apache-2.0": apache, "GPL-3.0-only": gpl,
+             "apache header": 'Copyright 2020 A. Holder\n\n   Licensed under the Apache License, Version 2.0 (the "License");\n   you may not use this file except in compliance with the License.',
+             "gpl header": header, "tag": "// SPDX-License-Identifier: MIT\ncode"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = {r["doc_id"]: (r["license_id"], r["notices"]) for r in scan_licenses(docs, known_licenses(spark)).collect()}
+    assert all(found[name][0] == name for name in ("MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0-only"))
+    assert found["apache header"] == (None, ["Apache-2.0"]) and found["gpl header"] == (None, ["GPL-3.0-or-later"])
+    assert found["tag"] == (None, ["MIT"])
+
+
 def test_leaks(spark, docs, no_docs):
     asked = "A train leaves Paris at 9 and meets Anna after 40 km so how far did the slow train from the north travel today"
     changed = asked.replace("Paris", "Rome").replace("9", "7").replace("Anna", "Otto").replace("40", "55")

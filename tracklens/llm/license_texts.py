@@ -1,8 +1,14 @@
 """Texts of known licences and of the notices that name one, by SPDX identifier."""
 
-# Sentences by which a work states its licence.
+# Sentences by which a work states its licence, and the lines of standard headers that name it.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   'Licensed under the Apache License, Version 2.0 (the "License");',
+                   'Licensed under the Apache License, Version 2.0 (the "License"); you may not',
+                   'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except',
+                   'to you under the Apache License, Version 2.0 (the', 'under the Apache License, Version 2.0 (the "License");'],
+    "MPL-2.0": ["""This Source Code Form is subject to the terms of the Mozilla Public
+                License, v. 2.0. If a copy of the MPL was not distributed with this"""],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
     "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
@@ -10,6 +16,16 @@ NOTICES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
 }
 
+# Two lines of the header of the GNU licences: the first names the licence, the second its version.
+for _id, _name, _version in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+                             ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]:
+    NOTICES[f"{_id}-or-later"] = [
+        f"{_start}under the terms of the GNU {_name} Public License as published by the Free Software Foundation, "
+        f"either version {_version} of the License, or{_end}"
+        for _start, _end in [("it ", ""), ("it ", " (at your option) any later version."),
+                             ("This program is free software: you can redistribute it and/or modify it ",
+                              " (at your option) any later version.")]]
+
 _BSD_START = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
