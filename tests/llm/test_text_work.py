@@ -182,3 +182,16 @@ def test_languages(spark, docs, no_docs, sf_dir):
     found = identify_language(known.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang"))), "doc_id", "text", "lang")
     hidden = found.join(known, on="doc_id").where("doc_id % 2 = 1").agg(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()
     assert hidden[0] > 0.98
+
+
+def test_other_languages_and_noise_have_no_language(spark, sf_dir):
+    known = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test: sentences in other languages, and random characters.
+    texts = ["La casa vicino al fiume era molto bella e tutti gli amici della famiglia venivano spesso a trovarci.",
+             "Wczoraj wieczorem poszliśmy do kina, ale film nie był tak dobry, jak się spodziewaliśmy.",
+             "Вчера вечером мы пошли в кино, но фильм оказался не таким хорошим.", "昨日の夜、私たちは映画館に行きましたが、映画は良くありませんでした。",
+             "".join(random.Random(1).choices([chr(i) for i in range(33, 127)], k=200))]
+    other = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = identify_language(known.unionByName(other), "doc_id", "text", "lang")
+    unknown = {r["doc_id"] for r in found.where("language is null").collect()}
+    assert unknown == {-1, -2, -3, -4, -5}

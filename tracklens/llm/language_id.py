@@ -5,7 +5,8 @@ language its markup declares, the suffix of its address, and what else its host
 All of them are learnt from the rows at hand. Trigram likelihoods come from the declared
 languages, which may be wrong at times. Host priors are shares of the languages found in
 all texts of a host, smoothed towards those of its domain, of the address suffix and of
-all rows in turn.
+all rows in turn. Texts in other languages and noise have a class of their own: it
+expects bytes in any order, and what the rows hold that declare another language.
 """
 
 from __future__ import annotations
@@ -28,14 +29,22 @@ STRENGTH = 5.0
 # Overlapping trigrams repeat evidence, so each counts for a third.
 TRIGRAM_WEIGHT = 1 / 3
 MIN_PROBABILITY = 0.5
+# Trigrams of any order that each language is taken to hold besides those seen.
+UNSEEN = SLOTS / 2
+# Which number a text holds says nothing about its language.
+ANY_DIGIT = bytes.maketrans(b"123456789", b"0" * 9)
+
+
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return codes * np.uint32(2654435761) >> np.uint32(18)
 
 
 def _trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Slots of all trigrams of the texts in a row, and where each text's begin (two markers end a text)."""
-    encoded = [(t or "").encode().lower() + b"\n\n" for t in texts]
+    encoded = [(t or "").encode().lower().translate(ANY_DIGIT) + b"\n\n" for t in texts]
     raw = np.frombuffer(b"".join(encoded) + b"\n\n", np.uint8).astype(np.uint32)
     codes = raw[:-2] << np.uint32(16) | raw[1:-1] << np.uint32(8) | raw[2:]
-    return codes * np.uint32(2654435761) >> np.uint32(18), np.cumsum([0, *map(len, encoded)])
+    return _slots(codes), np.cumsum([0, *map(len, encoded)])
 
 
 def _declared(column: str | None, languages: Sequence[str]) -> Column:
@@ -49,24 +58,43 @@ def _declared(column: str | None, languages: Sequence[str]) -> Column:
     return place.otherwise(len(languages))
 
 
+def _any_order(n: np.ndarray) -> np.ndarray:
+    """Probability of each trigram slot if bytes follow each other by chance; half of the mass is spread evenly."""
+    share = n / max(n.sum(), 1)
+    pairs, codes = np.outer(share, share).ravel(), np.arange(1 << 16, dtype=np.uint32)
+    out = np.full(SLOTS, 1 / SLOTS)
+    if n.any():
+        chance = sum(share[b] * np.bincount(_slots(codes | np.uint32(b << 16)), pairs, SLOTS) for b in np.flatnonzero(n).tolist())
+        out = (out + chance) / 2
+    return out
+
+
 def _trigram_table(rows: DataFrame, languages: Sequence[str]) -> np.ndarray:
-    """Log likelihood of each trigram slot in each language, from the rows that declare one."""
+    """Log likelihood of each trigram slot in each language and, last, in other texts, from the rows that declare one."""
+    classes = len(languages) + 1
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), SLOTS), np.int64)
+        counts = np.zeros((classes + 1, SLOTS), np.int64)  # the last row counts single bytes
         for part in slices(batches, text=0, most=SLICE):
-            slots, starts = _trigrams(part.column(0).to_pylist())
+            texts = part.column(0).to_pylist()
+            slots, starts = _trigrams(texts)
             owner = np.repeat(part.column(1).to_numpy(), np.diff(starts))
-            for i in range(len(languages)):
+            said = "".join(t or "" for t in texts).encode().lower().translate(ANY_DIGIT)
+            counts[classes, :256] += np.bincount(np.frombuffer(said, np.uint8), minlength=256)
+            for i in range(classes):
                 counts[i] += np.bincount(slots[owner == i], minlength=SLOTS)
         language, slot = counts.nonzero()
         yield pa.RecordBatch.from_arrays([pa.array(language, pa.int32()), pa.array(slot, pa.int32()),
                                           pa.array(counts[language, slot])], names=["language", "slot", "n"])
 
-    found = (rows.where(F.col("declared") < len(languages)).select("text", "declared")
+    found = (rows.where(F.col("declared") < classes).select("text", "declared")
              .mapInArrow(run, "language int, slot int, n long").groupBy("language", "slot").agg(F.sum("n").alias("n"))
              .toPandas())
-    counts = np.full((len(languages), SLOTS), 0.5)
-    counts[found["language"], found["slot"]] += found["n"]
+    counts = np.zeros((classes + 1, SLOTS))
+    counts[found["language"], found["slot"]] = found["n"]
+    chance = np.full((classes, 1), UNSEEN)
+    chance[-1] = max(UNSEEN, counts[-2].sum())
+    counts = counts[:-1] + chance * _any_order(counts[-1, :256])
     return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
@@ -78,13 +106,14 @@ def identify_language(rows: DataFrame, id_col: str, text_col: str, declared_col:
                       host_col: str | None = None, languages: Sequence[str] = LANGUAGES) -> DataFrame:
     """``(id_col, language, probability, text_language)`` for every row.
 
-    ``language`` is the most probable of ``languages``, and null where its posterior is
-    below a half or the text is null or blank, however much its host suggests.
-    ``text_language`` goes by the text alone. Ties go to the language listed first.
+    ``language`` is the most probable of ``languages``. It is null where its posterior is
+    below a half, where another language or noise is more probable, and where the text is
+    null or blank, however much its host suggests. ``probability`` is that of the most
+    probable class. ``text_language`` goes by the text alone. Ties go to the language listed first.
     ``declared_col`` may hold any text; region parts such as in ``en-GB`` are left out.
     ``host_col`` is a host name; its last part is the address suffix. Repeated rows stay.
     """
-    names = [f"p{i}" for i in range(len(languages))]
+    names = [f"p{i}" for i in range(len(languages) + 1)]
     kind = rows.schema[id_col].dataType.simpleString()
     host = F.lower(F.col(host_col).cast("string")) if host_col else F.lit(None).cast("string")
     base = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
@@ -107,7 +136,7 @@ def identify_language(rows: DataFrame, id_col: str, text_col: str, declared_col:
     spoken = scored.where("said")
 
     # What markup declares where a language is spoken: a table of a few numbers.
-    seen = np.ones((len(languages) + 2, len(languages)))
+    seen = np.ones((len(languages) + 2, len(names)))
     for row in spoken.groupBy("declared").agg(*_sums(names)).collect():
         seen[row["declared"]] += row[1:]
     trust = np.log(seen / seen.sum(axis=0))
@@ -133,7 +162,7 @@ def identify_language(rows: DataFrame, id_col: str, text_col: str, declared_col:
     best = joined.select("id", "said", F.array(*names).alias("text"), F.array(*evidence).alias("evidence"))
     top = F.array_max("evidence")
     probability = 1 / F.aggregate("evidence", F.lit(0.0), lambda total, e: total + F.exp(e - top))
-    named = F.array(*map(F.lit, languages))
+    named = F.array(*map(F.lit, languages), F.lit(None).cast("string"))
     return best.select(
         F.col("id").alias(id_col),
         F.when(F.col("said") & (probability >= MIN_PROBABILITY),
