@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("ais_positions", "ais_positions_alt", "ping_history", "watch_areas")
+TABLES = ("ais_positions", "ais_positions_alt", "ping_history", "watch_areas", "coastal_positions", "port_areas")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

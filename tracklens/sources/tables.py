@@ -6,11 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Raw feed of layout A, raw feed of layout B, curated history and areas of interest.
+# Raw feed of layout A, raw feed of layout B, curated history and areas of interest; typed reports of coast
+# receivers; polygons of ports and their anchorages.
 FEED_A = "ais_positions"
 FEED_B = "ais_positions_alt"
 HISTORY = "ping_history"
 AREAS = "watch_areas"
+COASTAL = "coastal_positions"
+PORTS = "port_areas"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
