@@ -36,6 +36,8 @@ PIECE_BYTES = bytes(END[0] if b in b".,;:!?\n\v\f\r" else b for b in range(256))
 # Bits for each frequent pair in the table that tells which pairs may be frequent, and the most bits it gets.
 # A fuller table lets more rare pairs through; their phrases are counted and found rare later.
 BITS_A_PAIR, MOST_BITS = 16, 1 << 28
+# Bytes of text whose words are held at once.
+SLICE_BYTES = 3 << 20
 
 
 def part(phrase: str, words: Column | int) -> Column:
@@ -89,7 +91,7 @@ def edge_counts(docs: DataFrame, frequent: np.ndarray | None = None) -> DataFram
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordCodes()
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             texts: dict[str, list[bytes]] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 texts.setdefault(lang, []).append(text.encode())
