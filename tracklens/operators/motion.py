@@ -128,3 +128,42 @@ def dedup_pings(df: DataFrame, tiebreak: Sequence[str] = DEDUP_TIEBREAK) -> Data
     rest = [c for c in tiebreak if c in cols] + [c for c in cols if c not in tiebreak and c not in ("mmsi", "ts")]
     w = Window.partitionBy("mmsi", "ts").orderBy(*[F.col(c).asc_nulls_last() for c in rest])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+# Slower reports are stationary whatever the position does, knots.
+MIN_MOVING_KN = 0.3
+# Half width of the window in which movement is judged, in seconds, and the spread of a moving vessel's positions, degrees.
+SPREAD_HALF_WINDOW_S = 600
+MIN_SPREAD_DEG = 0.005
+# Windows are computed in parts of six hours that overlap by half a window on each side.
+SPREAD_PART_S = 21_600
+
+
+def with_spread(df: DataFrame, half_window_s: int = SPREAD_HALF_WINDOW_S, part_s: int = SPREAD_PART_S) -> DataFrame:
+    """Add how far each vessel's positions spread around a report's time.
+
+    ``spread_deg`` is the larger range of latitude and longitude, in degrees and without wrapping at
+    ±180°, over the vessel's reports from ``half_window_s`` before to ``half_window_s`` after, and
+    ``span_s`` the seconds between the first and the last of them. Reports near the border of a part
+    are copied to the part next to it, so a busy vessel is spread over many tasks.
+    """
+    t = F.unix_seconds("ts")
+    parts = F.array_distinct(F.array(*[F.floor((t + shift) / part_s) for shift in (0, -half_window_s, half_window_s)]))
+    x = df.withColumn("_t", t).withColumn("_part", F.explode(parts))
+    w = Window.partitionBy("mmsi", "_part").orderBy("_t").rangeBetween(-half_window_s, half_window_s)
+    reach = {c: F.max(c).over(w) - F.min(c).over(w) for c in ("lat", "lon", "_t")}
+    spread = x.select("*", F.greatest(reach["lat"], reach["lon"]).alias("spread_deg"), reach["_t"].alias("span_s"))
+    return spread.where(F.col("_part") == F.floor(F.col("_t") / part_s)).drop("_part", "_t")
+
+
+def drop_stationary(df: DataFrame, min_kn: float = MIN_MOVING_KN, min_spread_deg: float = MIN_SPREAD_DEG,
+                    half_window_s: int = SPREAD_HALF_WINDOW_S) -> DataFrame:
+    """Drop reports of vessels that stay in place, and add ``spread_deg`` to the others.
+
+    A report goes if its speed is below ``min_kn``, or if the reports around it cover at least half of
+    their window and spread less than ``min_spread_deg``: waves and receivers move a moored vessel's
+    position, and sometimes its speed, a little. Where fewer minutes are covered, only speed decides.
+    """
+    slow = F.coalesce(F.col("sog") < min_kn, F.lit(False))
+    still = (F.col("span_s") >= half_window_s) & (F.col("spread_deg") < min_spread_deg)
+    return with_spread(df, half_window_s).where(~slow & ~still).drop("span_s")

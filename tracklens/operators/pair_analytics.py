@@ -94,11 +94,12 @@ def nearest_vessel(pings: DataFrame, pairs: DataFrame) -> DataFrame:
         "mmsi", "ts", F.col("_b.other").alias("nearest_mmsi"), F.col("_b.distance_nm").alias("nearest_nm"))
 
 
-def cpa_tcpa(pairs_with_motion: DataFrame) -> DataFrame:
+def cpa_tcpa(pairs_with_motion: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Closest point of approach and time to it, from both vessels' speed and course.
 
     Expects ``sog_a``, ``sog_b`` (knots) and ``cog_a``, ``cog_b`` (course text). Pairs
     whose course is not a number in [0, 360) are omitted. Works on a local plane in nm.
+    ``keep`` names further columns to pass through.
     """
     ca = parse_decimal("cog_a")
     cb = parse_decimal("cog_b")
@@ -109,10 +110,10 @@ def cpa_tcpa(pairs_with_motion: DataFrame) -> DataFrame:
     y = (F.col("lat_b") - F.col("lat_a")) * 60.0
     wx = F.col("sog_b") * F.sin(F.radians("_cb")) - F.col("sog_a") * F.sin(F.radians("_ca"))
     wy = F.col("sog_b") * F.cos(F.radians("_cb")) - F.col("sog_a") * F.cos(F.radians("_ca"))
-    q = p.select("mmsi_a", "mmsi_b", "event_ts", x.alias("_x"), y.alias("_y"), wx.alias("_wx"), wy.alias("_wy"))
+    q = p.select("mmsi_a", "mmsi_b", "event_ts", *keep, x.alias("_x"), y.alias("_y"), wx.alias("_wx"), wy.alias("_wy"))
     w2 = F.col("_wx") * F.col("_wx") + F.col("_wy") * F.col("_wy")
     t = F.when(w2 == 0.0, F.lit(0.0)).otherwise(-(F.col("_x") * F.col("_wx") + F.col("_y") * F.col("_wy")) / w2)
     q = q.withColumn("_t", t)
     tp = F.greatest(F.col("_t"), F.lit(0.0))
     cpa = F.sqrt(F.pow(F.col("_x") + F.col("_wx") * tp, 2) + F.pow(F.col("_y") + F.col("_wy") * tp, 2))
-    return q.select("mmsi_a", "mmsi_b", "event_ts", (F.col("_t") * 60.0).alias("tcpa_min"), cpa.alias("cpa_nm"))
+    return q.select("mmsi_a", "mmsi_b", "event_ts", *keep, (F.col("_t") * 60.0).alias("tcpa_min"), cpa.alias("cpa_nm"))

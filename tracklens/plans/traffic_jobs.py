@@ -39,6 +39,22 @@ def dedup_pings(spark: SparkSession, data_dir: str) -> DataFrame:
 DEDUP_PINGS_SQL = "WITH " + DEDUP_SQL + "\nSELECT * EXCLUDE (layout) FROM dedup"
 
 
+def drop_stationary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of vessels that move, judged by their speed and by their positions over twenty minutes."""
+    return motion.drop_stationary(deduped(spark, data_dir).select(*TYPED_COLUMNS))
+
+
+DROP_STATIONARY_SQL = "WITH " + DEDUP_SQL + """,
+spread AS (
+  SELECT * EXCLUDE (layout), greatest(max(lat) OVER w - min(lat) OVER w, max(lon) OVER w - min(lon) OVER w) AS spread_deg,
+         epoch(max(ts) OVER w) - epoch(min(ts) OVER w) AS span_s
+  FROM dedup
+  WINDOW w AS (PARTITION BY mmsi ORDER BY ts RANGE BETWEEN INTERVAL 10 MINUTES PRECEDING AND INTERVAL 10 MINUTES FOLLOWING)
+)
+SELECT * EXCLUDE (span_s) FROM spread
+WHERE NOT coalesce(sog < 0.3, FALSE) AND NOT (span_s >= 600 AND spread_deg < 0.005)"""
+
+
 def latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last known position of every vessel id."""
     d = deduped(spark, data_dir)

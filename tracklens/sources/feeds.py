@@ -3,12 +3,15 @@
 Feeds arrive as header text files whose column names differ between providers. A feed
 is read as text (no inference pass), then each canonical column takes the first of its
 aliases present in that feed's header. Layouts are resolved separately and stacked by
-name, so one provider's header is never applied to another provider's files.
+name, so one provider's header is never applied to another provider's files. The files of
+one folder may differ too: each is read by its own header.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +36,8 @@ class MissingColumnError(ValueError):
     """A feed lacks every alias of a required canonical column."""
 
 
-def csv_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read every header text file under ``path`` (recursively) with all columns as text.
-
-    Short lines are padded with NULLs, extra fields are dropped and no line fails the read.
-    White space and case are kept as they are.
-    """
+def _read_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Header text files with all columns as text, every file read by the header of the first."""
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
@@ -54,6 +53,53 @@ def csv_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
     )
 
 
+def files_by_header(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """The files under ``path`` (recursively), grouped by their first line that isn't blank.
+
+    The lines are read once as plain text, which costs much less than parsing them, and only one line
+    of each file reaches the driver. Empty files are left out.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"))
+    first = (lines.where((F.col("start") == 0) & (F.trim("value") != "")).groupBy("file")
+             .agg(F.min_by("value", "place").alias("header")))
+    groups: dict[str, list[str]] = {}
+    for row in first.orderBy("file").collect():
+        # The metadata gives encoded names, and readers take some characters of a name for a pattern.
+        name = re.sub(r"([{}\[\]*?\\])", r"\\\1", unquote(row["file"]))
+        groups.setdefault(row["header"], []).append(name)
+    return groups
+
+
+def csv_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read every header text file under ``path`` (recursively) with all columns as text.
+
+    Files may differ in the names, order and number of their columns: each is read by its own header,
+    and a column that a file lacks is NULL there. Short lines are padded with NULLs, extra fields are
+    dropped and no line fails the read. White space and case are kept as they are.
+    """
+    groups = files_by_header(spark, path)
+    if len(groups) < 2:
+        return _read_csv(spark, path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [_read_csv(spark, files) for files in groups.values()])
+
+
+def resolve_files(spark: SparkSession, path: str | list[str], keep: tuple[str, ...] = ("source_file",)) -> DataFrame:
+    """The canonical text columns of all files under ``path``, each mapped by its own header, plus ``keep``.
+
+    Unlike :func:`csv_scan`, different names of one column end in one column. A file that lacks the id,
+    time, latitude or longitude raises :class:`MissingColumnError` naming the file and the column.
+    """
+    resolved = []
+    for files in files_by_header(spark, path).values():
+        feed = _read_csv(spark, files)
+        resolved.append(resolve_columns(feed, files[0], keep).drop("layout"))
+    if not resolved:
+        raise ValueError(f"no file with a header under {path}")
+    return reduce(DataFrame.unionByName, resolved)
+
+
 def column_mapping(columns: list[str]) -> dict[str, str | None]:
     """Canonical column → source header name (or None) for one feed layout."""
     present = set(columns)
