@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
-from tracklens.operators import ports
+from tracklens.operators import arrivals, ports
 from tracklens.operators.polygons import in_polygons
 from tracklens.operators.runs import gap_runs
 from tracklens.plans import port_jobs as J
@@ -95,3 +95,23 @@ def test_no_positions(spark, ports_areas):
     none = spark.createDataFrame([], POSITION)
     calls = ports.area_stays(none, ports_areas)
     assert ports.voyages(calls, none).count() == 0 and ports.waits_before_calls(calls, calls).count() == 0
+
+
+def test_forecast_looks_only_backwards(spark, ports_areas):
+    rows = track((0, 30, 0.5, 0.5, 0.0), *[(m, m, 0.5 + m / 30, 0.5 + m / 30, 12.0) for m in range(35, 285, 5)], (290, 320, 10.5, 10.5, 0.0))
+    positions = spark.createDataFrame(rows, POSITION)
+    trip = ports.voyages(ports.area_stays(positions, ports_areas), positions)
+    whole = arrivals.voyage_states(trip, positions, ports_areas)
+    # Later positions put elsewhere change nothing that was known before them.
+    changed = positions.withColumn("lat", F.when(F.col("ts") > F.lit(at(200)), -60.0).otherwise(F.col("lat")))
+    known = lambda s: sorted(map(tuple, s.where(F.col("ts") <= F.lit(at(200))).select("ts", "left_nm", "sailing", "pace").collect()))
+    assert known(whole) == known(arrivals.voyage_states(trip, changed, ports_areas)) != []
+    learnt = arrivals.forecast_arrivals(whole.withColumn("held_out", F.lit(True)))
+    assert learnt.where("predicted_s IS NULL OR predicted_s < 0").count() == 0 and learnt.count() == whole.count()
+
+
+def test_forecast_beats_the_usual_duration(spark, sf_dir):
+    rows = J.arrival_time_forecast(spark, sf_dir)
+    usual = rows.where("NOT held_out").agg(F.percentile("actual_s", 0.5)).first()[0]
+    error, plain = rows.where("held_out").agg(F.avg(F.abs(F.col("predicted_s") - F.col("actual_s"))), F.avg(F.abs(F.col("actual_s") - usual))).first()
+    assert error < plain

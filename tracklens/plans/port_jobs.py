@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.operators import ports
+from tracklens.operators import arrivals, ports
 from tracklens.plans.pipeline import checkpointed
 from tracklens.plans.sqlparts import DEDUP_SQL, haversine_sql
 from tracklens.plans.traffic_jobs import deduped
@@ -57,6 +57,17 @@ def port_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
                                     ports.area_stays(track, areas(spark, data_dir, "anchorage")))
 
 
+def arrival_time_forecast(spark: SparkSession, data_dir: str, max_gap_s: int = 3600) -> DataFrame:
+    """Seconds until arrival, forecast at every position of each voyage without a long silence.
+
+    Vessels whose id ends in 0 or 1 are held out of learning.
+    """
+    track, harbours = positions(spark, data_dir), areas(spark, data_dir, "port")
+    found = ports.voyages(ports.area_stays(track, harbours), track).where(F.col("longest_gap_s") <= max_gap_s)
+    states = arrivals.voyage_states(found, track, harbours).withColumn("held_out", F.col("mmsi") % 10 <= 1)
+    return arrivals.forecast_arrivals(checkpointed(states)).select("mmsi", "ts", "to_port", "actual_s", "predicted_s", "held_out")
+
+
 POSITIONS_SQL = DEDUP_SQL + """,
 positions AS (
   SELECT mmsi, ts, lat, lon, sog FROM (
