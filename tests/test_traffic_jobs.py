@@ -22,6 +22,7 @@ CASES = [
     (J.conflicting_positions, J.CONFLICTING_POSITIONS_SQL),
     (J.vessel_identity_conflicts, J.VESSEL_IDENTITY_CONFLICTS_SQL),
     (J.late_reports, J.LATE_REPORTS_SQL),
+    (J.vessel_static_profile, J.VESSEL_STATIC_PROFILE_SQL),
 ]
 
 

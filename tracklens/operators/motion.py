@@ -39,12 +39,16 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[Column], c
 
     With ``with_seq`` also add ``seq``, the 1-based position of the row within its keys,
     and for each ``cumsum`` column ``cum_<c>``, its running total up to and including the
-    row. Keys must be non-null. See the module docstring for how hot keys are split.
+    row. Rows with a NULL key are left out. See the module docstring for how hot keys are split.
     """
     keys = list(keys)
     b = BUCKET_COL
+    # The rows and the summary read one shuffle, as both need the same columns and rows of it: ties left by ``order``
+    # are broken by all other columns, and the keys are tested here, not only where the summary is joined.
     x = df.withColumn(b, time_bucket(ts_col, bucket_seconds))
-    w = Window.partitionBy(*keys, b).orderBy(*order)
+    for key in keys:
+        x = x.where(F.col(key).isNotNull())
+    w = Window.partitionBy(*keys, b).orderBy(*order, *[F.col(c) for c in df.columns if c not in keys and c != ts_col])
     x = x.select(
         "*",
         *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tracklens.functions.geo import METRES_PER_NM, haversine_nm
@@ -19,13 +19,14 @@ from tracklens.functions.timeutil import utc_literal
 from tracklens.operators import encounters as enc
 from tracklens.operators import pair_analytics as pa
 from tracklens.operators import tracks as trk
-from tracklens.operators.area import during_areas
+from tracklens.operators.area import during_areas, radius_filter, time_range
 from tracklens.operators.graph import component_sizes, connected_components
 from tracklens.operators.quality import exclude_names, underway_filter
 from tracklens.plans import pipeline
 from tracklens.plans.ingest_jobs import feeds, work_dir
 from tracklens.plans.sqlparts import BLOCKLIST_SQL, CLEAN_SQL, PAIRS_SQL, PREPARE_ORDER, PREPARED_SQL, parse_decimal_sql, \
     haversine_sql, pairs_sql
+from tracklens.sources.feeds import stack_feeds
 from tracklens.sources.sinks import event_reports, write_event_reports
 from tracklens.sources.tables import AREAS, read_table
 
@@ -365,31 +366,28 @@ SELECT mmsi, component, count(*) OVER (PARTITION BY component) AS component_size
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving each stage of the closest-encounter job, to audit where data is lost.
 
-    Each stage is counted on its own output. The reports under way are checkpointed, so
-    the stages from there on do not read the feeds again.
+    The first stages are counted while the reports under way are checkpointed, in the one pass that
+    converts the feeds' text; the later stages read that checkpoint.
     """
     f = feeds(spark, data_dir)
-    typed = pipeline.typed_feeds(f)
-    clean = pipeline.clean_pings(f)
-    named, in_area, underway = pipeline.prepare_stages(clean)
-    underway = pipeline.checkpointed(underway)
+    seen = {stage: Observation() for stage in ("cleaned", "named", "in_area")}
+
+    def watched(df: DataFrame, stage: str) -> DataFrame:
+        return df.observe(seen[stage], F.count(F.lit(1)).alias("rows"))
+
+    named = watched(exclude_names(watched(pipeline.clean_pings(f), "cleaned")), "named")
+    underway = pipeline.checkpointed(underway_filter(watched(radius_filter(time_range(named)), "in_area")))
     no_jumps, dedup = pipeline.drop_jumps_and_repeats(underway)
     pairs = enc.proximity_pairs(dedup)
-    event = enc.closest_approach(pairs, 1)
-    raw = typed.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("raw").alias("stage"), F.lit(1).alias("stage_no"),
-                                                             "rows")
-
-    def counted(df: DataFrame, stage: str, no: int) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"),
-                                                              F.lit(no).alias("stage_no"), "rows")
-
-    parts = [raw, counted(clean, "cleaned", 2), counted(named, "named", 3), counted(in_area, "in_area", 4),
-             counted(underway, "underway", 5), counted(no_jumps, "no_jumps", 6), counted(dedup, "deduplicated", 7),
-             counted(pairs, "pairs", 8), counted(event, "event", 9)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    later = {"raw": stack_feeds(f), "underway": underway, "no_jumps": no_jumps, "deduplicated": dedup, "pairs": pairs,
+             "event": enc.closest_approach(pairs, 1)}
+    stages = ("raw", "cleaned", "named", "in_area", "underway", "no_jumps", "deduplicated", "pairs", "event")
+    counts = spark.createDataFrame([(stage, stages.index(stage) + 1, watch.get["rows"]) for stage, watch in seen.items()],
+                                   "stage string, stage_no int, rows bigint")
+    for stage, df in later.items():
+        counts = counts.unionByName(df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(stage).alias("stage"), F.lit(stages.index(stage) + 1).alias("stage_no"), "rows"))
+    return counts
 
 
 STAGE_COUNTS_SQL = "WITH " + PAIRS_SQL + """

@@ -18,7 +18,8 @@ from tracklens.operators.area import during_areas
 from tracklens.operators.quality import TYPED_COLUMNS
 from tracklens.plans import pipeline
 from tracklens.plans.ingest_jobs import feeds
-from tracklens.plans.sqlparts import CLEAN_SQL, DEDUP_SQL, haversine_sql
+from tracklens.plans.sqlparts import CLEAN_CONDITION, CLEAN_SQL, DEDUP_SQL, haversine_sql, parse_decimal_sql, parse_id_sql, \
+    parse_ts_sql
 from tracklens.sources.feeds import stack_feeds
 from tracklens.sources.tables import AREAS, FEED_A, read_table
 
@@ -326,15 +327,12 @@ SELECT mmsi, list(nm ORDER BY nm) AS names, CAST(count(*) AS INTEGER) AS n_names
 GROUP BY mmsi HAVING count(*) >= 2"""
 
 
-def _mode(df: DataFrame, col: Column, name: str) -> DataFrame:
-    """Most frequent non-null value per vessel, ties to the smallest value."""
-    v = df.select("mmsi", col.alias("_v")).where(F.col("_v").isNotNull())
-    counts = v.groupBy("mmsi", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    return counts.groupBy("mmsi").agg(F.min_by("_v", F.struct((-F.col("_c")).alias("_k"), F.col("_v"))).alias(name))
-
-
 def vessel_static_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per vessel id from the static fields repeated on its reports."""
+    """One profile per vessel id from the static fields repeated on its reports.
+
+    Each field takes its most frequent value, ties to the smallest. The fields of a report become rows,
+    so one aggregate over the feed counts the values of all of them.
+    """
     raw = read_table(spark, data_dir, FEED_A)
     static = ("callsign", "imo", "length", "width")
     kept = quality.clean_typed(raw.select(
@@ -342,18 +340,45 @@ def vessel_static_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("longitude").alias("lon"), "sog", "cog", "ship_type", "ship_name", "nav_status", "source_file",
         *static), passthrough=static)
 
-    def text(c: str) -> Column:
-        t = trimmed(c)
-        return F.when(t != "", t)
+    def field(name: str, text: Column | None = None, number: Column | None = None, size: Column | None = None) -> Column:
+        return F.struct(F.lit(name).alias("field"), (F.lit(None) if number is None else number).cast("bigint").alias("number"),
+                        (F.lit(None) if size is None else size).cast("double").alias("size"),
+                        (F.lit(None) if text is None else text).cast("string").alias("text"))
+
+    def filled(c: str) -> Column:
+        return F.when(trimmed(c) != "", trimmed(c))
 
     imo = F.when(trimmed("imo").rlike(r"^\d+$"), trimmed("imo").try_cast("bigint"))
-    fields = [("name", normalised_name("ship_name")), ("ship_type", text("ship_type")),
-              ("callsign", text("callsign")), ("imo", imo), ("length", parse_decimal("length")),
-              ("width", parse_decimal("width"))]
-    out = kept.groupBy("mmsi").agg(F.count(F.lit(1)).alias("reports"))
-    for name, expr in fields:
-        out = out.join(_mode(kept, expr, name), "mmsi", "left")
-    return out.select("mmsi", "name", "ship_type", "callsign", "imo", "length", "width", "reports")
+    rows = kept.select("mmsi", F.inline(F.array(
+        field("name", text=normalised_name("ship_name")), field("ship_type", text=filled("ship_type")),
+        field("callsign", text=filled("callsign")), field("imo", number=imo), field("length", size=parse_decimal("length")),
+        field("width", size=parse_decimal("width")), field("reports"))))
+    value = F.struct("number", "size", "text")
+    counts = rows.groupBy("mmsi", "field", "number", "size", "text").agg(F.count(F.lit(1)).alias("times"))
+    known = F.when(F.coalesce("text", F.col("number").cast("string"), F.col("size").cast("string")).isNotNull(), F.struct(-F.col("times"), value))
+
+    def most(name: str, part: str) -> Column:
+        return F.min_by(F.col(part), F.when(F.col("field") == name, known)).alias(name)
+
+    return counts.groupBy("mmsi").agg(
+        most("name", "text"), most("ship_type", "text"), most("callsign", "text"), most("imo", "number"), most("length", "size"),
+        most("width", "size"), F.max(F.when(F.col("field") == "reports", F.col("times"))).alias("reports"))
+
+
+_STATIC = {"name": r"nullif(upper(trim(regexp_replace(ship_name, '@+$', ''))), '')", "ship_type": "nullif(trim(ship_type), '')",
+           "callsign": "nullif(trim(callsign), '')", "imo": r"CASE WHEN regexp_matches(trim(imo), '^\d+$') THEN trim(imo)::BIGINT END",
+           "length": "try_cast(length AS DOUBLE)", "width": "try_cast(width AS DOUBLE)"}
+VESSEL_STATIC_PROFILE_SQL = f"""WITH typed AS (
+  SELECT {parse_id_sql('mmsi')} AS mmsi, {parse_ts_sql('report_time')} AS ts, {parse_decimal_sql('latitude')} AS lat,
+         {parse_decimal_sql('longitude')} AS lon, {parse_decimal_sql('sog')} AS sog,
+         {', '.join(f'{value} AS f_{name}' for name, value in _STATIC.items())}
+  FROM ais_positions
+),
+clean AS (SELECT * FROM typed WHERE {CLEAN_CONDITION})
+SELECT v.mmsi, {', '.join(f"""(
+    SELECT f_{name} FROM clean c WHERE c.mmsi = v.mmsi AND f_{name} IS NOT NULL GROUP BY f_{name} ORDER BY count(*) DESC, f_{name} LIMIT 1
+  ) AS {name}""" for name in _STATIC)}, v.reports
+FROM (SELECT mmsi, count(*) AS reports FROM clean GROUP BY mmsi) v"""
 
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
