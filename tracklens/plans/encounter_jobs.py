@@ -35,12 +35,13 @@ PREPARED_COLUMNS = ("mmsi", "ts", "lat", "lon", "sog", "cog", "ship_type", "ship
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.prepare_pings(pipeline.clean_pings(feeds(spark, data_dir)))
+    """The prepared reports, checkpointed for jobs that read them more than once, as every search for pairs does."""
+    return pipeline.checkpointed(pipeline.prepare_pings(pipeline.clean_pings(feeds(spark, data_dir))))
 
 
 def prepare_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reports of both feeds prepared with the default area, period and noise rules."""
-    return prepared(spark, data_dir).select(*PREPARED_COLUMNS)
+    return pipeline.prepare_pings(pipeline.clean_pings(feeds(spark, data_dir))).select(*PREPARED_COLUMNS)
 
 
 PREPARE_PINGS_SQL = "WITH " + PREPARED_SQL + f"\nSELECT {', '.join(PREPARED_COLUMNS)} FROM prepared"

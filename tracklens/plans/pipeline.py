@@ -83,10 +83,10 @@ def prepare_pings(clean: DataFrame, words: Sequence[str] = DEFAULT_BLOCKLIST,
     service-craft names, time range and radius, transit speed, jumps, same-second repeats.
     Output: the input columns plus ``dist_to_centre``; unique on ``(mmsi, ts)``.
 
-    The reports under way are checkpointed: the steps that follow, and whatever uses their
-    result several times, read that small table and not ``clean`` again."""
+    Nothing runs before the result is used. Whoever uses it several times should checkpoint it, or
+    each use cleans and prepares the feeds again."""
     _, _, underway = prepare_stages(clean, words, centre, radius_nm, start, end, min_kn, max_kn)
-    return drop_jumps_and_repeats(checkpointed(underway), max_step_nm, bucket_seconds)[1]
+    return drop_jumps_and_repeats(underway, max_step_nm, bucket_seconds)[1]
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

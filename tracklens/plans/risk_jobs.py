@@ -17,7 +17,8 @@ def collision_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     The clean reports are checkpointed: the search for pairs and the speeds around them both read them.
     """
     clean = pipeline.checkpointed(pipeline.clean_pings(feeds(spark, data_dir)))
-    events = pipeline.checkpointed(risk.approaches(encounters.proximity_pairs(pipeline.prepare_pings(clean))))
+    pairs = encounters.proximity_pairs(pipeline.checkpointed(pipeline.prepare_pings(clean)))
+    events = pipeline.checkpointed(risk.approaches(pairs))
     return risk.verify_collisions(events, motion.dedup_pings(clean))
 
 
