@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -91,8 +92,13 @@ import os"""
              "Apache-2.0": apache, "GPL-3.0-only": gpl,
              "apache header": 'Copyright 2020 A. Holder\n\n   Licensed under the Apache License, Version 2.0 (the "License");\n   you may not use this file except in compliance with the License.',
              "gpl header": header, "tag": "// SPDX-License-Identifier: MIT\ncode"}
+    clause = "(c) You must retain"
+    assert clause in apache
+    texts |= {"reflowed": re.sub(r"(?<!\n)\n(?!\n)", " ", apache), "clause changed": apache.replace(clause, "(c) You may leave out"),
+              "sign": "(c) 2020 A. Holder\n" + LICENSES["MIT"]}
     docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
     found = {r["doc_id"]: (r["license_id"], r["notices"]) for r in scan_licenses(docs, known_licenses(spark)).collect()}
+    assert (found["reflowed"][0], found["clause changed"][0], found["sign"][0]) == ("Apache-2.0", None, "MIT")
     assert all(found[name][0] == name for name in ("MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0-only"))
     assert found["apache header"] == (None, ["Apache-2.0"]) and found["gpl header"] == (None, ["GPL-3.0-or-later"])
     assert found["tag"] == (None, ["MIT"])

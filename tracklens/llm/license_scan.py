@@ -10,7 +10,7 @@ expressions.
 from __future__ import annotations
 
 import re
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,9 @@ SPELLINGS = [("licence", "license"), ("licencing", "licensing"), ("sub license",
              ("organisation", "organization"), ("authorisation", "authorization"), ("merchantibility", "merchantability"),
              ("copyright owner", "copyright holder"), ("per cent", "percent"), ("https", "http")]
 
-# A line that names a holder: it starts with "copyright", "(c)" or the sign and, for the word, has a year or a sign.
-COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n(©]*(?:copyright\b(?=[^\n]*(?:\d{4}|\(c\)|©|\byear\b|\byyyy\b))|\(c\)|©)[^\n]*$")
+# A line that names a holder: it starts with "copyright" and has a year or a sign, with the sign itself, or with "(c)"
+# and has a year. Without one, "(c)" numbers a clause.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n(©]*(?:copyright\b(?=[^\n]*(?:\d{4}|\(c\)|©|\byear\b|\byyyy\b))|\(c\)(?=[^\n]*\d{4}|\s*copyright\b)|©)[^\n]*$")
 
 # A line with nothing but the name of a short licence, which many copies leave out.
 TITLE_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:the )?(?:mit|expat|isc|0bsd|(?:bsd[ -])?(?:zero|[023])[ -]clause(?: bsd)?|"
@@ -54,8 +55,8 @@ def as_one_line(text: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``(license_id, text)`` of the licences and notices that the library knows."""
     known = [*LICENSES.items(), *((name, text) for name, texts in NOTICES.items() for text in texts)]
-    for file in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
-        name, text = file.stem.split("_")[0], file.read_text(encoding="utf-8")
+    for file in sorted((files("tracklens.llm") / "licenses").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt").split("_")[0], file.read_text(encoding="utf-8")
         known.append((name, text))
         if APPENDIX in text:
             known.append((name, text[:text.index(APPENDIX)] + APPENDIX))
