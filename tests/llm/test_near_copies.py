@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from corpus_pipeline import keep_one_of_near_copies
 from tracklens.llm.near_texts import near_text_groups
-from tracklens.llm.near_vectors import near_vector_groups
+from tracklens.llm.near_vectors import near_vector_groups, passed_filters
 from tracklens.llm.repeated_text import LENGTH, remove_repeats
 
 
@@ -102,3 +103,14 @@ def test_repeats_match_a_search_of_every_stretch(docs, no_docs):
         assert (spans == gone).all() and row["n_bytes"] == len(text)
         assert bytes(row["kept"]) == bytes(b for b, g in zip(text, gone) if not g)
     assert remove_repeats(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("width", [8, 32, 64])
+def test_close_vectors_share_a_filter_in_the_largest_code(width):
+    chance = np.random.default_rng(width)
+    x, away = chance.standard_normal((2, 300, width))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    y = 0.95 * x + np.sqrt(1 - 0.95 ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    a, b = (set(zip(*map(np.ndarray.tolist, passed_filters(v, 20_000)))) for v in (x, y))
+    assert len({row for row, _ in a & b}) >= 297

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import ceil, sqrt
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,8 @@ from tracklens.operators.graph import connected_components
 from tracklens.sources.tables import read_table
 
 MIN_COSINE = 0.95
-# Independent codes, and about how many filters of each a vector passes when a code has 256 words. With these, the
-# chance to miss a pair at a cosine of 0.95 stays near one in a thousand.
+# Independent codes, and how many filters of each a vector passes on average when a code has 256 words. With these,
+# less than one in a hundred pairs at a cosine of 0.95 is missed, from 8 dimensions on and up to 100 million vectors.
 CODES, PASSED = 8, 20.0
 ROWS = 1024
 
@@ -40,6 +39,20 @@ def _code(length: int, size: int, code: int) -> tuple[np.ndarray, np.ndarray]:
     return random.choice([-1.0, 1.0], (3, length)), words / np.linalg.norm(words, axis=2, keepdims=True)
 
 
+@lru_cache(maxsize=8)
+def cap_threshold(length: int, share: float) -> float:
+    """The inner product that ``share`` of all directions exceed with a unit vector.
+
+    Each half of the vector meets a codeword of half the length. One coordinate of a random unit vector
+    of ``n`` dimensions has a density of ``(1 - t^2) ** ((n - 3) / 2)``; the sum of two is its convolution.
+    """
+    t = np.linspace(-1, 1, 4097)
+    density = np.maximum(1 - t ** 2, 0) ** ((length // 2 - 3) / 2)
+    both = np.convolve(density, density)
+    above = np.cumsum(both[::-1])[::-1] / both.sum()
+    return float(np.interp(-np.log(share), -np.log(np.maximum(above, 1e-300)), np.linspace(-2, 2, len(both)))) / sqrt(2)
+
+
 def _rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Three rounds of sign flips and a normalised Hadamard transform, along the rows."""
     for flips in signs:
@@ -63,7 +76,7 @@ def passed_filters(unit: np.ndarray, size: int, codes: int = CODES,
     length = max(32, 1 << (unit.shape[1] - 1).bit_length())
     padded = np.zeros((len(unit), length))
     padded[:, :unit.shape[1]] = unit
-    least = NormalDist().inv_cdf(1 - passed * sqrt(size / 256) / size ** 2) * sqrt(2 / length)
+    least = cap_threshold(length, passed * sqrt(size / 256) / size ** 2)
     rows, filters = [], []
     for code in range(codes):
         signs, words = _code(length, size, code)
@@ -110,20 +123,26 @@ def _cosines(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "x", "y").mapInArrow(run, "a long, b long, cosine double")
 
 
+def unit_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """``(id, unit, digest)`` of every vector that has a direction; equal directions have equal digests of 128 bits."""
+    values = F.transform(vector_col, lambda v: v.cast("double"))
+    size = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, v: total + v * v))
+    usable = (vectors.select(F.col(id_col).alias("id"), values.alias("values"))
+              .withColumn("size", size).where((F.col("size") > 0) & (F.col("size") < float("inf"))))
+    units = usable.select("id", F.transform("values", lambda v: v / F.col("size") + 0.0).alias("unit"))
+    return units.withColumn("digest", F.struct(F.xxhash64("unit").alias("a"), F.xxhash64(F.lit(1), "unit").alias("b")))
+
+
 def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
                  min_cosine: float = MIN_COSINE) -> tuple[DataFrame, DataFrame]:
-    """``(classes, links)``: the vectors grouped by equal value, and the links between classes.
+    """``(classes, links)``: the vectors grouped by equal direction, and the links between classes.
 
-    ``classes`` has ``id`` (the smallest of the class), ``members`` and their number ``n``;
-    ``links`` has ``a < b`` and ``cosine``. Vectors that are null, empty, zero, or hold null
+    ``classes`` has ``id`` (the smallest of the class), the number ``n`` of its vectors and their
+    ``digest``; ``links`` has ``a < b`` and ``cosine``. Vectors that are null, empty, zero, or hold null
     or non-finite components are in neither, and vectors of different lengths never link.
     """
-    values = F.transform(vector_col, lambda v: v.cast("double"))
-    size = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, v: total + v * v))
-    usable = (vectors.select(F.col(id_col).alias("id"), values.alias("values"))
-              .withColumn("size", size).where((F.col("size") > 0) & (F.col("size") < float("inf"))))
-    classes = (usable.groupBy(F.transform("values", lambda v: v / F.col("size")).alias("unit"))
-               .agg(F.min("id").alias("id"), F.count("id").alias("n"), F.collect_list("id").alias("members")).checkpoint())
+    classes = (unit_vectors(vectors, id_col, vector_col).groupBy("digest")
+               .agg(F.min("id").alias("id"), F.count("id").alias("n"), F.first("unit").alias("unit")).checkpoint())
     code_size = max(64, ceil(2 * sqrt(classes.count())))
     filters = _filter_rows(classes, code_size).checkpoint()
     pairs = (filters.select(F.col("id").alias("a"), "filter").join(filters.select(F.col("id").alias("b"), "filter"), on="filter")
@@ -132,7 +151,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     both = (pairs.join(units.select(F.col("id").alias("a"), F.col("unit").alias("x")), on="a")
             .join(units.select(F.col("id").alias("b"), F.col("unit").alias("y")), on="b")
             .where(F.size("x") == F.size("y")))
-    return classes.select("id", "n", "members"), _cosines(both).where(F.col("cosine") >= min_cosine).checkpoint()
+    return classes.select("id", "n", "digest"), _cosines(both).where(F.col("cosine") >= min_cosine).checkpoint()
 
 
 def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -150,9 +169,9 @@ def near_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
     sizes = classes.select(F.col("id").alias("other"), F.col("n").alias("others"))
     linked = ends.join(sizes, on="other").groupBy("id").agg(F.sum("others").alias("others"))
     groups = connected_components(links, "a", "b").withColumnRenamed("vertex", "id")
-    found = (classes.join(linked, on="id", how="left").join(groups, on="id", how="left")
-             .select(F.explode("members").alias("vec"), (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-                     F.coalesce("component", "id").alias("component_id"))
+    known = classes.join(linked, on="id", how="left").join(groups, on="id", how="left").select(
+        "digest", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    found = (unit_vectors(vectors, id_col, vector_col).select(F.col("id").alias("vec"), "digest").join(known, on="digest")
              .groupBy("vec").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id")))
     ids = vectors.select(F.col(id_col).cast("long").alias("vec")).distinct()
     component = F.coalesce("component_id", "vec")
