@@ -27,7 +27,7 @@ from tracklens.sources.tables import read_table
 MIN_COSINE = 0.95
 # Independent codes, and how many filters of each a vector passes on average when a code has 256 words. With these,
 # less than one in a hundred pairs at a cosine of 0.95 is missed, from 8 dimensions on and up to 100 million vectors.
-CODES, PASSED = 8, 20.0
+CODES, PASSED = 8, 10.0
 ROWS = 1024
 
 
