@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tracklens.llm import byte_model, license_texts
 from tracklens.llm.chat_format import format_chats, read_learnt, read_turns
-from tracklens.llm.decontamination import find_leaks
+from tracklens.llm.decontamination import find_leaks, unsearchable_items
 from tracklens.llm.language_id import identify_language
 from tracklens.llm.license_scan import known_licenses, scan_licenses
 from tracklens.llm.license_texts import LICENSES
@@ -135,6 +135,13 @@ def test_leaks_of_short_items_and_of_items_made_of_numbers(spark):
         (1, 1, True), (2, 1, True), (3, 2, True)}
 
 
+def test_items_of_few_words_are_listed_and_not_searched(spark):
+    docs = spark.createDataFrame([(1, "Yes, they said, and went to New York in 42 days."), (2, "Yes")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Yes"), (2, "New York"), (3, None), (4, "and went to New York")], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in find_leaks(docs, bench).collect()] == [(1, 4)]
+    assert sorted(r["item_id"] for r in unsearchable_items(bench).collect()) == [1, 2, 3]
+
+
 def test_byte_model_probabilities_add_up(spark):
     """Over all next bytes, the probabilities after any context sum to one."""
     texts = ["abracadabra", "abra cadabra abra"]

@@ -24,6 +24,8 @@ from tracklens.sources.tables import read_table
 
 WINDOW = 8
 MIN_COVERAGE = 0.5
+# Items with fewer words, such as "Yes" or "New York", stand in many texts that leak nothing.
+MIN_WORDS = 4
 
 # Units of measure that may follow a number.
 UNITS = frozenset("""mm cm m km in ft yd mi mile miles metre metres meter meters inch inches foot feet mg g kg t lb lbs oz
@@ -133,7 +135,7 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, widths: list[int] | No
     """``(id, place, window, slots, own, template)`` of the windows of each text.
 
     Without ``widths``, the texts are benchmark items: their windows have ``WINDOW`` words, or
-    all words of a shorter text. The first one comes twice if its first word would be taken
+    all words of a shorter text, and texts of fewer than ``MIN_WORDS`` have none. The first one comes twice if its first word would be taken
     for a name inside a sentence, with the same ``own`` code. With ``widths``, the windows of
     each width come that the bit table has. Only a ``template`` has slots.
     """
@@ -156,8 +158,10 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, widths: list[int] | No
             for row, text in enumerate(part.column(1).to_pylist()):
                 read = templates(text, known)
                 n = len(read[0])
+                if not widths and n < MIN_WORDS:
+                    continue
                 for width in widths or [min(WINDOW, n)]:
-                    if not 0 < width <= n:
+                    if width > n:
                         continue
                     codes, is_template = text_windows(*read, width, literals)
                     if widths:
@@ -181,6 +185,12 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, widths: list[int] | No
         run, f"id {kind}, place long, window long, slots array<long>, own long, template boolean")
 
 
+def unsearchable_items(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> DataFrame:
+    """The benchmark items that have too few words to be searched for, null and blank ones included."""
+    found = _windows(benchmark, item_col, text_col).select(F.col("id").alias(item_col)).distinct()
+    return benchmark.join(found, on=item_col, how="left_anti").select(item_col)
+
+
 def _distinct(column: Column) -> Column:
     return F.size(F.collect_set(column))
 
@@ -192,7 +202,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", it
     ``coverage`` is the share of the item's distinct windows that the document has: of all,
     or of those that are templates, whichever is larger. ``verbatim`` says that enough of
     them are there with the same values in all slots. Items of fewer than ``WINDOW`` words
-    form one window. Null and blank texts match nothing. Repeated documents and items each
+    form one window; those of fewer than ``MIN_WORDS`` are not searched for, and
+    ``unsearchable_items`` lists them. Null and blank texts match nothing. Repeated documents and items each
     count once per id. An item that differs from another only in its slots is found wherever
     the other is.
     """
