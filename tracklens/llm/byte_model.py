@@ -25,6 +25,8 @@ from tracklens.sources.tables import read_table
 
 DEPTH = 5
 BLOCK_BYTES = 32 << 20
+# Text that is taken apart at once; each of its bytes needs some 25 more.
+SLICE = 2 << 20
 # A byte that no UTF-8 text has: it stands before the first and after the last byte.
 EDGE = b"\xff"
 END_WORD = b" "
@@ -143,7 +145,7 @@ def _count(docs: DataFrame) -> DataFrame:
     """``(word, key, n)``: how often each word and string occurs in the texts to learn from."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        for part in slices(batches, text=0, most=BLOCK_BYTES):
+        for part in slices(batches, text=0, most=SLICE):
             texts = part.column(0).to_pylist()
             for word, keys in ((True, word_codes(texts, codes)[0]), (False, strings(texts)[0])):
                 place, found = pd.factorize(keys)
@@ -173,7 +175,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     def ask(table: pa.Table) -> pa.Table:
         codes, found = WordCodes(), {True: [], False: []}
-        for part in slices(table.select(["block", "text"]).to_batches()):
+        for part in slices(table.select(["block", "text"]).to_batches(), most=SLICE):
             texts = part.column(1).to_pylist()
             found[True].append(pd.unique(word_codes(texts, codes)[0]))
             found[False].append(pd.unique(strings(texts)[0]))
@@ -193,7 +195,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
         codes, out = WordCodes(), []
         frame = answers.select(["word", "key", "value"]).to_pandas()
         word, string = (f.set_index("key")["value"] for f in (frame[frame["word"]], frame[~frame["word"]]))
-        for part in slices(texts.select(["id", "text"]).to_batches()):
+        for part in slices(texts.select(["id", "text"]).to_batches(), most=SLICE):
             said = part.column(1).to_pylist()
             keys, n = word_codes(said, codes)
             times = word.to_numpy()[word.index.get_indexer(keys)]
