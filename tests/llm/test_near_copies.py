@@ -10,7 +10,7 @@ import pytest
 from corpus_pipeline import keep_one_of_near_copies
 from tracklens.llm.near_texts import near_text_groups
 from tracklens.llm.near_vectors import near_vector_groups, passed_filters
-from tracklens.llm.repeated_text import LENGTH, remove_repeats
+from tracklens.llm.repeated_text import LENGTH, Stretches, remove_repeats
 
 
 def _components(ids, linked):
@@ -105,6 +105,14 @@ def test_repeats_match_a_search_of_every_stretch(docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_short_common_phrases_send_no_stretches_to_other_texts():
+    """Texts that share half a stretch at most are filed under different runs."""
+    phrase = b"as it was said before now"
+    one, other = (Stretches([b" ".join(b"%s%d%s %s" % (name, i * i, name, phrase) for i in range(1000, 1200))])
+                  for name in (b"left", b"over there"))
+    assert len(phrase) == LENGTH // 2 and not set(one.anchor.tolist()) & set(other.anchor.tolist())
+
+
 @pytest.mark.parametrize("width", [8, 32, 64])
 def test_close_vectors_share_a_filter_in_the_largest_code(width):
     chance = np.random.default_rng(width)
