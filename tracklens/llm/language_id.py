@@ -23,7 +23,7 @@ from tracklens.sources.tables import read_table
 
 LANGUAGES = ("de", "en", "es", "fr")
 SLOTS = 1 << 14
-SLICE = 4 << 20
+SLICE = 1 << 20
 # Rows that a wider group counts for when it smooths a narrower one.
 STRENGTH = 5.0
 # Overlapping trigrams repeat evidence, so each counts for a third.
