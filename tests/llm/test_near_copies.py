@@ -9,7 +9,7 @@ import pytest
 
 from corpus_pipeline import keep_one_of_near_copies
 from tracklens.llm.near_texts import near_text_groups
-from tracklens.llm.near_vectors import near_vector_groups, passed_filters
+from tracklens.llm.near_vectors import candidate_pairs, near_vector_groups, passed_filters
 from tracklens.llm.repeated_text import LENGTH, Stretches, remove_repeats
 
 
@@ -122,3 +122,16 @@ def test_close_vectors_share_a_filter_in_the_largest_code(width):
     y = 0.95 * x + np.sqrt(1 - 0.95 ** 2) * away / np.linalg.norm(away, axis=1, keepdims=True)
     a, b = (set(zip(*map(np.ndarray.tolist, passed_filters(v, 20_000)))) for v in (x, y))
     assert len({row for row, _ in a & b}) >= 297
+
+
+def test_vectors_far_apart_are_dropped_before_they_are_compared(spark):
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((2000, 24))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    side = rng.standard_normal((200, 24))
+    side -= (side * base[:200]).sum(axis=1, keepdims=True) * base[:200]
+    near = 0.96 * base[:200] + 0.28 * side / np.linalg.norm(side, axis=1, keepdims=True)
+    df = spark.createDataFrame(list(enumerate(np.concatenate([base, near]).tolist())), "id long, unit array<double>")
+    pairs = {tuple(r) for r in candidate_pairs(df, 90).collect()}
+    assert len({(i, 2000 + i) for i in range(200)} & pairs) >= 198
+    assert len(pairs) < 20_000

@@ -8,13 +8,17 @@ random codewords each, and every pair of codewords is a direction. Only codeword
 still reach the threshold are paired, so all exceeding directions among ``size`` squared
 are listed without trying them all. Vectors are joined on their filters, and each pair is
 then verified by its cosine.
+
+Most vectors that share a cap are still far apart. So each carries a sketch of 64 bits, the
+sides of random planes on which it lies, and pairs whose sketches differ in too many bits are
+dropped inside the join, before anything about them is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from math import ceil, sqrt
+from math import acos, ceil, comb, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,8 @@ MIN_COSINE = 0.95
 # less than one in a hundred pairs at a cosine of 0.95 is missed, from 8 dimensions on and up to 100 million vectors.
 CODES, PASSED = 8, 10.0
 ROWS = 1024
+# Share of the pairs at the wanted cosine that the sketches may lose.
+SKETCH_LOSS = 1e-5
 
 
 @lru_cache(maxsize=8)
@@ -94,6 +100,29 @@ def passed_filters(unit: np.ndarray, size: int, codes: int = CODES,
     return np.concatenate(rows), np.concatenate(filters)
 
 
+@lru_cache(maxsize=64)
+def _planes(dimensions: int) -> np.ndarray:
+    return np.random.default_rng([dimensions, 64]).standard_normal((dimensions, 64))
+
+
+def sketches(unit: np.ndarray) -> np.ndarray:
+    """For each unit vector, 64 bits that tell the side of as many random planes on which it lies."""
+    return np.packbits(unit @ _planes(unit.shape[1]) > 0, axis=1).view(np.int64)[:, 0]
+
+
+def most_different_bits(min_cosine: float) -> int:
+    """The bits in which the sketches of vectors at ``min_cosine`` differ, but for ``SKETCH_LOSS`` of them.
+
+    A random plane parts two vectors with a probability of their angle over half a turn.
+    """
+    parted = acos(max(-1.0, min(1.0, min_cosine))) / pi
+    more, bits = 1.0, -1
+    while more > SKETCH_LOSS and bits < 64:
+        bits += 1
+        more -= comb(64, bits) * parted ** bits * (1 - parted) ** (64 - bits)
+    return bits
+
+
 def _filter_rows(vectors: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -104,10 +133,19 @@ def _filter_rows(vectors: DataFrame, size: int) -> DataFrame:
                     part = batch.filter(pa.array(lengths == length))
                     x = part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
                     row, passed = passed_filters(x, size)
-                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), pa.array(passed)],
-                                                     names=["id", "filter"])
+                    yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), pa.array(passed), pa.array(sketches(x)[row])],
+                                                     names=["id", "filter", "sketch"])
+
+    return vectors.select("id", "unit").mapInArrow(run, "id long, filter long, sketch long")
+
 
-    return vectors.select("id", "unit").mapInArrow(run, "id long, filter long")
+def candidate_pairs(classes: DataFrame, size: int, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """``(a, b)``, ``a < b``: the vectors that share a filter of codes of ``size`` words and have similar sketches."""
+    filters = _filter_rows(classes, size).checkpoint()
+    left, right = (filters.select("filter", F.col("id").alias(end), F.col("sketch").alias(f"sketch_{end}")) for end in "ab")
+    similar = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= most_different_bits(min_cosine)
+    return (left.join(right, (left["filter"] == right["filter"]) & (F.col("a") < F.col("b")) & similar)
+            .select("a", "b").distinct())
 
 
 def _cosines(pairs: DataFrame) -> DataFrame:
@@ -144,9 +182,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     classes = (unit_vectors(vectors, id_col, vector_col).groupBy("digest")
                .agg(F.min("id").alias("id"), F.count("id").alias("n"), F.first("unit").alias("unit")).checkpoint())
     code_size = max(64, ceil(2 * sqrt(classes.count())))
-    filters = _filter_rows(classes, code_size).checkpoint()
-    pairs = (filters.select(F.col("id").alias("a"), "filter").join(filters.select(F.col("id").alias("b"), "filter"), on="filter")
-             .where(F.col("a") < F.col("b")).select("a", "b").distinct())
+    pairs = candidate_pairs(classes, code_size, min_cosine)
     units = classes.select("id", "unit")
     both = (pairs.join(units.select(F.col("id").alias("a"), F.col("unit").alias("x")), on="a")
             .join(units.select(F.col("id").alias("b"), F.col("unit").alias("y")), on="b")
