@@ -77,3 +77,12 @@ def test_conflicting_positions_on_both_sides_of_the_date_line(spark, small_dir,
     spark.read.parquet(f"{small_dir}/ais_positions_alt.parquet").limit(0).write.parquet(str(tmp_path / "ais_positions_alt.parquet"))
     row, = J.conflicting_positions(spark, str(tmp_path)).collect()
     assert row["reports"] == 3 and row["max_separation_nm"] > 10_000
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cells_with_few_vessels_have_small_sketches(spark, small_dir):
+    plan = _plan(J.approx_cell_vessel_counts(spark, small_dir))
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
