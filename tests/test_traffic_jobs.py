@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
+from tracklens.operators import motion
 from tracklens.plans import traffic_jobs as J
 
 CASES = [
@@ -83,6 +84,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_movement_is_judged_by_running_extremes(spark):
+    pings = spark.createDataFrame([(1, 60 * i, i / 1000, -i / 500) for i in range(40)], "mmsi long, t long, lat double, lon double")
+    found = motion.with_spread(pings.withColumn("ts", F.timestamp_seconds("t")))
+    for r in found.collect():
+        first, last = max(0, r["t"] // 60 - 10), min(39, r["t"] // 60 + 10)
+        assert (round(r["spread_deg"], 9), r["span_s"]) == ((last - first) / 500, (last - first) * 60)
+    # A frame that moves at both ends is read whole for every report.
+    assert "RangeFrame, -" not in _plan(found)
+
+
 def test_cells_with_few_vessels_have_small_sketches(spark, small_dir):
     plan = _plan(J.approx_cell_vessel_counts(spark, small_dir))
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
