@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from tracklens.operators import motion
 from tracklens.plans import traffic_jobs as J
+from tracklens.streaming.feed_streams import LAYOUT_A_COLUMNS, LAYOUT_B_COLUMNS
 
 CASES = [
     (J.dedup_pings, J.DEDUP_PINGS_SQL),
@@ -97,3 +98,14 @@ def test_movement_is_judged_by_running_extremes(spark):
 def test_cells_with_few_vessels_have_small_sketches(spark, small_dir):
     plan = _plan(J.approx_cell_vessel_counts(spark, small_dir))
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
+def test_repeats_are_counted_without_moving_whole_rows(spark, tmp_path):
+    # Made-up rows: two are equal, and two hold the same text in different columns.
+    filled = [{"callsign": "x"}, {"callsign": "x"}, {"destination": "x"}, {}]
+    for name, columns in (("ais_positions", LAYOUT_A_COLUMNS), ("ais_positions_alt", LAYOUT_B_COLUMNS)):
+        rows = [tuple({**f, "source_file": f"{name}-2021-12-01.csv"}.get(c) for c in columns) for f in filled]
+        spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in columns)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = J.feed_file_summary(spark, str(tmp_path))
+    assert {r["layout"]: r["repeat_rows"] for r in found.collect()}["a"] == 1
+    assert "hashpartitioning(report_time" not in _plan(found)
