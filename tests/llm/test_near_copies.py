@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import keep_one_of_near_copies
-from tracklens.llm.near_texts import near_text_groups
+from tracklens.llm.near_texts import near_text_groups, pairs_to_derive
 from tracklens.llm.near_vectors import candidate_pairs, near_vector_groups, passed_filters
 from tracklens.llm.repeated_text import LENGTH, Stretches, remove_repeats
 
@@ -60,6 +60,19 @@ def test_text_groups_of_a_family_of_copies(spark):
     assert _as_texts(near_text_groups(df, width=5, percent=80)) == _text_groups(texts, 5, 80)
 
 
+def test_sets_with_some_common_changes_are_not_paired(spark):
+    """300 sets of 100 elements lack 12 of the same 40 elements each; only the last two lack the same ones."""
+    chance = random.Random(7)
+    lacking = [sorted(chance.sample(range(40), 12)) for _ in range(299)]
+    lacking.append(lacking[-1])
+    rows = [(0, i, 100, 100, 24, lack + [i * 100 + j for j in range(12)], False, i) for i, lack in enumerate(lacking, start=1)]
+    # The last two have ten new elements in common as well.
+    rows[-1][5][14:] = rows[-2][5][14:]
+    tested = spark.createDataFrame(rows, "head long, node long, size int, length int, count int, changes array<long>, linked boolean, component long")
+    pairs = {(r["node_a"], r["node_b"]) for r in pairs_to_derive(tested, 10 / 190).collect()}
+    assert (299, 300) in pairs and len(pairs) < 300
+
+
 def test_corpus_keeps_one_of_two_texts_with_two_changed_words(spark):
     """They share 86 of 106 five-word runs, but less than nine tenths of their three-word runs."""
     words = [f"w{i}" for i in range(100)]
