@@ -32,6 +32,8 @@ NO_PAIR = 1 << 30
 # Segments of up to SHORT characters are merged together, and remembered.
 SHORT = 64
 REMEMBERED = 500_000
+# Bytes of text encoded at once: its segments and ids take many times as much memory.
+AT_ONCE = 2 << 20
 
 
 class PieceEncoder:
@@ -186,7 +188,7 @@ def encode_pieces(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_co
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for part in slices(batches):
+        for part in slices(batches, most=AT_ONCE):
             ids = encoder.encode([t or "" for t in part.column(1).to_pylist()])
             decoded = encoder.library.decode([i.tolist() for i in ids], num_threads=1)
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
