@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import random
+import tempfile
+import time
 
 import numpy as np
 import pytest
 
 from corpus_pipeline import keep_one_of_near_copies
+from tracklens.llm.corpus import bit_table, may_hold
 from tracklens.llm.near_texts import near_text_groups, pairs_to_derive
 from tracklens.llm.near_vectors import candidate_pairs, near_vector_groups, passed_filters
 from tracklens.llm.repeated_text import LENGTH, Stretches, remove_repeats
@@ -148,3 +152,16 @@ def test_vectors_far_apart_are_dropped_before_they_are_compared(spark):
     pairs = {tuple(r) for r in candidate_pairs(df, 90).collect()}
     assert len({(i, 2000 + i) for i in range(200)} & pairs) >= 198
     assert len(pairs) < 20_000
+
+
+def test_a_bit_table_leaves_no_shuffled_rows(spark):
+    """What is shuffled to make a table is deleted when it is made, not when memory runs short."""
+    def shuffled():
+        return set(glob.glob(f"{tempfile.gettempdir()}/blockmgr-*/*/shuffle_*.data"))
+
+    before = shuffled()
+    assert may_hold(bit_table(spark.range(1000), "id"), np.arange(1000)).all()
+    end = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
