@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
+from tracklens.operators.quality import clean_typed
 from tracklens.plans import ingest_jobs as J
 
 CASES = [
@@ -24,3 +25,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf_dir, con, job, sql):
     assert_same(job(spark, sf_dir), con, sql)
+
+
+def test_cleaning_reads_each_text_once(spark, capsys):
+    """However many conversions and rules need a text, it is trimmed and converted once for each row."""
+    columns = ("mmsi", "timestamp", "lat", "lon", "sog", "cog", "ship_type", "ship_name", "nav_status", "source_file")
+    # Made up for the test.
+    rows = [("219000001", " 01/12/2021 00:00:09", "55", "14", *[None] * 6), ("219000001", "31/11/2021 00:00:09", "55", "14", *[None] * 6)]
+    cleaned = clean_typed(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)))
+    assert [r["mmsi"] for r in cleaned.collect()] == [219000001]
+    cleaned.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("trim("), plan.count("RLIKE(")) == (5, 5)
